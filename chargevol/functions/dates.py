@@ -39,7 +39,7 @@ def strict_upload_date(c: Column | str) -> Column:
     """A real calendar date from text in the exact form MM/DD/YYYY, else null."""
     d = _col(c)
     return F.when(
-        d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(d, F.lit("MM/dd/yyyy"))
+        d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(d, "MM/dd/yyyy")
     )
 
 
@@ -47,7 +47,7 @@ def iso_day(c: Column | str) -> Column:
     """A real calendar date from text in the exact form YYYY-MM-DD, else null."""
     d = _col(c)
     return F.when(
-        d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(d, F.lit("yyyy-MM-dd"))
+        d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(d, "yyyy-MM-dd")
     )
 
 

@@ -23,12 +23,7 @@ from chargevol.functions.codes import (
 )
 from chargevol.functions.dates import upload_date
 from chargevol.layouts import CDM_JOIN_COLUMNS, MODIFIER_COLUMNS, UPLOAD_COLUMNS
-from chargevol.operators.charges import (
-    LINE_COLUMNS,
-    exclude_rows,
-    trimmed_extract,
-    unpivot_charges,
-)
+from chargevol.operators.charges import exclude_rows, trimmed_extract
 from chargevol.operators.lookups import lookup_join
 from chargevol.plans.presets import (
     MOBILE_VAN,
@@ -46,6 +41,16 @@ from chargevol.plans.presets import (
 
 ORDER_COLUMNS = ("part", "sort_date")
 
+# Optional weight column: the number of identical charge lines a row stands for.
+WEIGHT = "n"
+
+
+def volume_of(df: DataFrame):
+    """Number of charges in a group: the row count, or the weights' sum."""
+    if WEIGHT in df.columns:
+        return F.sum(WEIGHT).alias("volume")
+    return F.count(F.lit(1)).alias("volume")
+
 
 def stamped(counts: DataFrame, stamp: Stamp, dept_id, start_date, code, part: int, sort_date) -> DataFrame:
     """Counted rows laid out as upload rows with their ordering columns."""
@@ -78,9 +83,9 @@ def direct_volumes(lines: DataFrame, feed: DirectFeed = MOBILE_VAN) -> DataFrame
     its own row.  Unknown codes are counted: nothing is looked up.
     """
     counts = (
-        lines.select("date", joined_code("charge_code", MODIFIER_COLUMNS).alias("code"))
+        lines.withColumn("code", joined_code("charge_code", MODIFIER_COLUMNS))
         .groupBy("date", "code")
-        .agg(F.count(F.lit(1)).alias("volume"))
+        .agg(volume_of(lines))
     )
     return stamped(
         counts, feed.stamp, F.lit(feed.department), upload_date("date"), F.col("code"), 0,
@@ -91,33 +96,40 @@ def direct_volumes(lines: DataFrame, feed: DirectFeed = MOBILE_VAN) -> DataFrame
 # --- nuclear medicine ---------------------------------------------------------
 
 
-def nuclear_lines(extract: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE) -> DataFrame:
-    """Charge lines of the rows the nuclear-medicine feed keeps."""
-    kept = exclude_rows(trimmed_extract(extract), feed.excluded_location, feed.excluded_visit)
-    return unpivot_charges(kept).select(*LINE_COLUMNS)
+def nuclear_rows(extract: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE) -> DataFrame:
+    """Trimmed wide rows the nuclear-medicine feed keeps after its exclusions."""
+    return exclude_rows(trimmed_extract(extract), feed.excluded_location, feed.excluded_visit)
+
+
+def nuclear_lines(lines: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE) -> DataFrame:
+    """Charge lines of the rows the nuclear-medicine feed keeps.
+
+    The exclusion looks only at the row's location and visit, which every
+    charge line of the row carries, so filtering lines equals filtering rows.
+    """
+    return exclude_rows(lines, feed.excluded_location, feed.excluded_visit)
 
 
 def prefixed_volumes(
-    extract: DataFrame, cdm_prefixed: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE
+    kept_lines: DataFrame, cdm_prefixed: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE
 ) -> DataFrame:
     """Daily volumes of codes translated through the prefixed charge master.
 
-    Each charge looks up the master rows keyed by the prefix plus its code;
-    every match is a charge, and charges without a billing code are dropped
-    (an empty billing code is kept).  The code is the billing code plus all
-    four modifiers.
+    ``kept_lines`` are the charge lines of the rows the feed keeps (see
+    :func:`nuclear_lines`).  Each charge looks up the master rows keyed by the
+    prefix plus its code; every match is a charge, and charges without a
+    billing code are dropped (an empty billing code is kept).  The code is the
+    billing code plus all four modifiers.
     """
-    lines = nuclear_lines(extract, feed).select(
-        "date", prefixed_key(feed.prefix, "charge_code").alias("cdm_key"), *MODIFIER_COLUMNS
-    )
+    keyed = kept_lines.withColumn("cdm_key", prefixed_key(feed.prefix, "charge_code"))
     usable = cdm_prefixed.select("charge_code_out", "optb_cpt4").where(
         F.col("optb_cpt4").isNotNull()
     )
-    translated = lookup_join(lines, usable, [("cdm_key", "charge_code_out")], how="inner")
+    translated = lookup_join(keyed, usable, [("cdm_key", "charge_code_out")], how="inner")
     counts = (
-        translated.select("date", joined_code("optb_cpt4", MODIFIER_COLUMNS).alias("code"))
+        translated.withColumn("code", joined_code("optb_cpt4", MODIFIER_COLUMNS))
         .groupBy("date", "code")
-        .agg(F.count(F.lit(1)).alias("volume"))
+        .agg(volume_of(translated))
     )
     return stamped(
         counts, feed.stamp, F.lit(feed.department), upload_date("date"), F.col("code"), 0,
@@ -155,42 +167,50 @@ def operating_room_volumes(
 # --- first site ---------------------------------------------------------------
 
 
-def modality_enriched(
-    lines: DataFrame, modality_map: DataFrame, pat_map: DataFrame, report_map: DataFrame
-) -> DataFrame:
-    """Charges with modality, care setting, composite identifier and department."""
+def modality_identified(lines: DataFrame, modality_map: DataFrame, pat_map: DataFrame) -> DataFrame:
+    """Charges with modality, care setting and the composite identifier.
+
+    A resource listed twice in the modality map doubles its charges; a null
+    resource matches a null map key.
+    """
     with_modality = lookup_join(
-        lines.select("acc", "slot", "date", "org", "resource", "pat_type", "charge_code"),
-        modality_map.select("resource", "modality"),
-        [("resource", "resource")],
+        lines, modality_map.select("resource", "modality"), [("resource", "resource")]
     )
     with_setting = lookup_join(
         with_modality, pat_map.select("code", "ip_or_op"), [("pat_type", "code")]
     )
-    identified = with_setting.withColumn(
+    return with_setting.withColumn(
         "identifier", composite_identifier("org", "modality", "ip_or_op")
     )
+
+
+def modality_enriched(
+    lines: DataFrame, modality_map: DataFrame, pat_map: DataFrame, report_map: DataFrame
+) -> DataFrame:
+    """Charges with modality, care setting, identifier, department and upload date."""
+    identified = modality_identified(lines, modality_map, pat_map)
     departed = lookup_join(
         identified, report_map.select("identifier", "dep_id"), [("identifier", "identifier")]
     )
-    return departed.select(
-        "acc", "slot", "date", "org", "resource", "pat_type", "charge_code", "modality",
-        "ip_or_op", "identifier", "dep_id", upload_date("date").alias("start_date"),
+    return departed.withColumn("start_date", upload_date("date"))
+
+
+def modality_count_rows(enriched: DataFrame, feed: ModalityFeed = SITE_RM) -> DataFrame:
+    """Counts per department, day and bare charge code."""
+    counts = enriched.groupBy("dep_id", "start_date", "charge_code").agg(volume_of(enriched))
+    return stamped(
+        counts, feed.stamp, F.col("dep_id"), F.col("start_date"), F.col("charge_code"), 0,
+        F.col("start_date"),
     )
 
 
 def modality_volumes(
     enriched: DataFrame, or_extract: DataFrame, feed: ModalityFeed = SITE_RM
 ) -> DataFrame:
-    """Counts per department, day and bare charge code, then the OR rows."""
-    counts = enriched.groupBy("dep_id", "start_date", "charge_code").agg(
-        F.count(F.lit(1)).alias("volume")
-    )
-    main = stamped(
-        counts, feed.stamp, F.col("dep_id"), F.col("start_date"), F.col("charge_code"), 0,
-        F.col("start_date"),
+    """The first site's count rows, then its operating-room rows (never merged)."""
+    return modality_count_rows(enriched, feed).unionByName(
+        operating_room_volumes(or_extract, (feed.operating_room,), feed.stamp)
     )
-    return main.unionByName(operating_room_volumes(or_extract, (feed.operating_room,), feed.stamp))
 
 
 # --- second site --------------------------------------------------------------
@@ -213,10 +233,26 @@ def cdm_enriched(
     report_map: DataFrame,
     feed: CdmFeed = SITE_QN,
 ) -> DataFrame:
-    """Charges translated through the charge master, with department and setting."""
-    base = lines.select(
-        "acc", "mrn", "slot", "date", "org", "pat_type", "charge_code",
-        modifier_suffix(MODIFIER_COLUMNS, feed.allowed_modifiers).alias("suffix"),
+    """Charges translated through the charge master, with department and setting.
+
+    Charges whose code has no master row with a billing code are dropped; a
+    code with two distinct master rows, or a department listed twice in the
+    department map, yields two rows.
+    """
+    identified = cdm_identified(lines, cdm_master, pat_map, dept_map, feed)
+    departed = lookup_join(
+        identified, report_map.select("identifier", "dep_id"), [("identifier", "identifier")]
+    )
+    return departed.withColumn("start_date", upload_date("date"))
+
+
+def cdm_identified(
+    lines: DataFrame, cdm_master: DataFrame, pat_map: DataFrame, dept_map: DataFrame,
+    feed: CdmFeed = SITE_QN,
+) -> DataFrame:
+    """Charges with billing code, suffix, setting, department and identifier."""
+    base = lines.withColumn(
+        "suffix", modifier_suffix(MODIFIER_COLUMNS, feed.allowed_modifiers)
     )
     billable = distinct_cdm(cdm_master).where(F.col("general_cpt4_code").isNotNull())
     translated = lookup_join(base, billable, [("charge_code", "charge_code")], how="inner")
@@ -226,26 +262,16 @@ def cdm_enriched(
     with_dept = lookup_join(
         with_setting, dept_map.select("dept", "dept_name"), [("department_code", "dept")]
     )
-    identified = with_dept.select(
+    return with_dept.select(
         "*",
         composite_identifier("org", "department_code", "ip_or_op").alias("identifier"),
         F.concat(F.col("general_cpt4_code"), F.col("suffix")).alias("code"),
     )
-    departed = lookup_join(
-        identified, report_map.select("identifier", "dep_id"), [("identifier", "identifier")]
-    )
-    return departed.select(
-        "acc", "mrn", "slot", "charge_code", "charge_desc", "department_code",
-        "general_cpt4_code", "suffix", "ip_or_op", "dept_name", "identifier", "code", "dep_id",
-        upload_date("date").alias("start_date"),
-    )
 
 
 def cdm_count_rows(enriched: DataFrame, feed: CdmFeed = SITE_QN) -> DataFrame:
     """Counts per department, day and billing code with its allowed modifiers."""
-    counts = enriched.groupBy("dep_id", "start_date", "code").agg(
-        F.count(F.lit(1)).alias("volume")
-    )
+    counts = enriched.groupBy("dep_id", "start_date", "code").agg(volume_of(enriched))
     return stamped(
         counts, feed.stamp, F.col("dep_id"), F.col("start_date"), F.col("code"), 0,
         F.col("start_date"),

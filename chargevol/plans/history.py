@@ -121,3 +121,13 @@ def missing_days(history: DataFrame) -> DataFrame:
         .distinct()
     )
     return calendar.join(covered, ["feed", "batch_label", "day"], "left_anti")
+
+
+def history_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and batch of the stored history: rows, volume, dates."""
+    return batch_summary(spark.read.parquet(f"{tables_dir.rstrip('/')}/volume_history.parquet"))
+
+
+def history_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of each published batch month without any volume from a feed."""
+    return missing_days(spark.read.parquet(f"{tables_dir.rstrip('/')}/volume_history.parquet"))

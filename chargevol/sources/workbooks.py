@@ -119,7 +119,7 @@ def decode_first_sheet(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def _decoder(columns: Sequence[str]):
+def _decoder(columns: Sequence[str], by_position: bool):
     wanted = [normalise_name(c) for c in columns]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,10 +132,17 @@ def _decoder(columns: Sequence[str]):
                 if not rows:
                     continue
                 header = [normalise_name(h) for h in rows[0]]
-                missing = [c for c, w in zip(columns, wanted) if w not in header]
-                if missing:
-                    raise ValueError(f"workbook {path} lacks the columns {missing}")
-                positions = [header.index(w) for w in wanted]
+                if by_position:
+                    if len(header) < len(columns):
+                        raise ValueError(
+                            f"workbook {path} has {len(header)} columns, expected {len(columns)}"
+                        )
+                    positions = list(range(len(columns)))
+                else:
+                    missing = [c for c, w in zip(columns, wanted) if w not in header]
+                    if missing:
+                        raise ValueError(f"workbook {path} lacks the columns {missing}")
+                    positions = [header.index(w) for w in wanted]
                 for number, cells in enumerate(rows[1:], start=2):
                     if not any(v is not None for v in cells):
                         continue
@@ -149,11 +156,17 @@ def _decoder(columns: Sequence[str]):
 
 
 def read_workbooks(
-    spark: SparkSession, path: str, columns: Sequence[str], glob: str = "*.xlsx"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    glob: str = "*.xlsx",
+    by_position: bool = False,
 ) -> DataFrame:
     """Raw cell texts of the named columns of every workbook under ``path``.
 
     One row per non-empty data row, with ``source_file`` and ``sheet_row``.
+    Columns are found by header name, or with ``by_position`` taken from the
+    first columns in order whatever their header says.
     """
     schema = T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField("sheet_row", T.IntegerType())]
@@ -166,21 +179,40 @@ def read_workbooks(
         .load(path)
         .select("path", "content")
     )
-    return files.mapInPandas(_decoder(list(columns)), schema)
+    return files.mapInPandas(_decoder(list(columns), by_position), schema)
 
 
 def read_workbook_table(
-    spark: SparkSession, path: str, columns: Sequence[str], glob: str = "*.xlsx"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    glob: str = "*.xlsx",
+    by_position: bool = False,
 ) -> DataFrame:
     """All workbooks under ``path`` as one all-text table.
 
     Each cell is trimmed of outer white space and a blank cell is null, as a
     workbook reader presents it.
     """
-    raw = read_workbooks(spark, path, columns, glob)
+    raw = read_workbooks(spark, path, columns, glob, by_position)
     return raw.select(*[blank_to_null(c).alias(c) for c in columns])
 
 
+def read_mapping_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Two-column mapping workbooks as ``(lookup, key_value, mapped_value)``.
+
+    ``lookup`` is the workbook's file name without its extension; the first
+    and second columns are the key and the mapped value, trimmed, blank as null.
+    """
+    raw = read_workbooks(spark, path, ("key_value", "mapped_value"), glob, by_position=True)
+    stem = F.regexp_extract(F.col("source_file"), r"([^/]+?)(\.[^./]*)?$", 1)
+    return raw.select(
+        F.url_decode(stem).alias("lookup"),
+        blank_to_null("key_value").alias("key_value"),
+        blank_to_null("mapped_value").alias("mapped_value"),
+    )
+
+
 def typed_cdm(cdm_text: DataFrame) -> DataFrame:
     """The charge master with declared types: price a double, effective date a date.
 
