@@ -21,6 +21,7 @@ from chargevol.operators.charges import charge_lines, trim_columns
 from chargevol.operators.lookups import lookup_join
 from chargevol.plans import feeds
 from chargevol.plans.presets import NUCLEAR_MEDICINE
+from chargevol.plans import sql_fragments as sql
 from chargevol.sources.tables import Tables
 
 
@@ -453,3 +454,191 @@ def possible_duplicate_charges(spark: SparkSession, tables_dir: str) -> DataFram
         )
         .where(F.col("exams") > 1)
     )
+
+
+# --- reference SQL: each result stated independently over the input tables ---
+
+LINES_CTES = (sql.TRIMMED_CHARGES, sql.CHARGE_LINES)
+
+PAT_TYPE_COVERAGE_SQL = sql.with_ctes(
+    sql.workbook("pat_map"),
+    f"v AS (SELECT {sql.trimmed('pat_type')} AS pat_type, count(*) AS rows FROM charge_detail GROUP BY 1)",
+    f"m AS (SELECT code, count(*) AS map_rows, {sql.sorted_set('ip_or_op')} AS settings "
+    "FROM w_pat_map GROUP BY code)",
+) + f"""SELECT v.pat_type, CAST(v.rows AS BIGINT) AS rows,
+       CAST(coalesce(m.map_rows, 0) AS BIGINT) AS map_rows,
+       coalesce(m.settings, {sql.EMPTY_TEXT_LIST}) AS settings
+FROM v LEFT JOIN m ON v.pat_type IS NOT DISTINCT FROM m.code"""
+
+_FILLED = " + ".join(
+    f"(CASE WHEN {sql.trimmed(f'charge_{i}')} <> '' THEN 1 ELSE 0 END)" for i in range(1, 9)
+)
+RESOURCE_COVERAGE_SQL = sql.with_ctes(
+    sql.workbook("modality_map"),
+    f"v AS (SELECT {sql.trimmed('resource')} AS resource, sum({_FILLED}) AS charges "
+    "FROM charge_detail GROUP BY 1)",
+    f"m AS (SELECT resource, count(*) AS map_rows, {sql.sorted_set('modality')} AS modalities "
+    "FROM w_modality_map GROUP BY resource)",
+) + f"""SELECT v.resource, CAST(v.charges AS BIGINT) AS charges,
+       CAST(coalesce(m.map_rows, 0) AS BIGINT) AS map_rows,
+       coalesce(m.modalities, {sql.EMPTY_TEXT_LIST}) AS modalities
+FROM v LEFT JOIN m ON v.resource IS NOT DISTINCT FROM m.resource"""
+
+UNMAPPED_CDM_CODES_SQL = sql.with_ctes(
+    *LINES_CTES, sql.workbook("cdm_master"),
+    "p AS (SELECT charge_code, count(*) AS charges, min(date) AS first_date, max(date) AS last_date "
+    "FROM lines GROUP BY 1)",
+    "m AS (SELECT charge_code, count(*) AS master_rows, count(general_cpt4_code) AS billable "
+    "FROM w_cdm_master GROUP BY 1)",
+) + """SELECT p.charge_code,
+       CASE WHEN m.master_rows IS NULL THEN 'missing' ELSE 'no_billing_code' END AS reason,
+       CAST(p.charges AS BIGINT) AS charges, p.first_date, p.last_date
+FROM p LEFT JOIN m ON p.charge_code IS NOT DISTINCT FROM m.charge_code
+WHERE coalesce(m.billable, 0) = 0"""
+
+UNMAPPED_PREFIXED_CODES_SQL = sql.with_ctes(
+    *LINES_CTES,
+    "p AS (SELECT charge_code, count(*) AS charges FROM lines "
+    "WHERE location <> 'PP' AND visit <> '86' GROUP BY 1)",
+    "m AS (SELECT charge_code_out, count(*) AS master_rows, count(optb_cpt4) AS usable "
+    "FROM cdm_prefixed GROUP BY 1)",
+) + """SELECT p.charge_code, '154' || p.charge_code AS cdm_key,
+       CASE WHEN m.master_rows IS NULL THEN 'missing' ELSE 'null_billing_code' END AS reason,
+       CAST(p.charges AS BIGINT) AS charges
+FROM p LEFT JOIN m ON '154' || p.charge_code = m.charge_code_out
+WHERE coalesce(m.usable, 0) = 0"""
+
+PREFIXED_CODE_TRANSLATION_SQL = sql.with_ctes(
+    *LINES_CTES,
+    "p AS (SELECT DISTINCT charge_code FROM lines)",
+    "m AS (SELECT charge_code_out, count(*) AS cdm_rows, count(optb_cpt4) AS usable_rows, "
+    f"{sql.sorted_set('optb_cpt4')} AS billing_codes FROM cdm_prefixed GROUP BY 1)",
+) + f"""SELECT p.charge_code, '154' || p.charge_code AS cdm_key,
+       CAST(coalesce(m.cdm_rows, 0) AS BIGINT) AS cdm_rows,
+       CAST(coalesce(m.usable_rows, 0) AS BIGINT) AS usable_rows,
+       coalesce(m.billing_codes, {sql.EMPTY_TEXT_LIST}) AS billing_codes
+FROM p LEFT JOIN m ON '154' || p.charge_code = m.charge_code_out"""
+
+CDM_KEY_FANOUT_SQL = sql.with_ctes(
+    *LINES_CTES, sql.workbook("cdm_master"),
+    "d AS (SELECT DISTINCT charge_code, charge_desc, department_code, general_cpt4_code "
+    "FROM w_cdm_master)",
+    "f AS (SELECT charge_code, count(*) AS variants FROM d WHERE general_cpt4_code IS NOT NULL "
+    "GROUP BY 1 HAVING count(*) > 1)",
+    "c AS (SELECT charge_code, count(*) AS charges FROM lines GROUP BY 1)",
+) + """SELECT f.charge_code, CAST(f.variants AS BIGINT) AS variants,
+       CAST(coalesce(c.charges, 0) AS BIGINT) AS charges,
+       CAST(coalesce(c.charges, 0) * (f.variants - 1) AS BIGINT) AS extra_rows
+FROM f LEFT JOIN c ON f.charge_code IS NOT DISTINCT FROM c.charge_code"""
+
+
+def _duplicates_sql(name: str, key: str, source: str) -> str:
+    return (
+        f"SELECT '{name}' AS lookup, {key} AS key_value, CAST(sum(n) AS BIGINT) AS rows, "
+        f"CAST(count(*) AS BIGINT) AS distinct_rows "
+        f"FROM (SELECT *, count(*) AS n FROM {source} GROUP BY ALL) GROUP BY {key} HAVING sum(n) > 1"
+    )
+
+
+LOOKUP_DUPLICATE_KEYS_SQL = sql.with_ctes(*[sql.workbook(n) for n in sql.WORKBOOK_VIEWS]) + "\nUNION ALL\n".join(
+    [_duplicates_sql("cdm_prefixed", "charge_code_out", "cdm_prefixed")]
+    + [_duplicates_sql(n, LOOKUP_KEYS[n], f"w_{n}") for n in sql.WORKBOOK_VIEWS]
+)
+
+UNMAPPED_REPORT_IDENTIFIERS_SQL = sql.with_ctes(*sql.FEED_CTES) + """SELECT 'site_rm' AS feed, identifier, CAST(count(*) AS BIGINT) AS rows
+FROM enriched_mod e
+WHERE NOT EXISTS (SELECT 1 FROM w_report_map_modality r WHERE r.identifier IS NOT DISTINCT FROM e.identifier)
+GROUP BY identifier
+UNION ALL
+SELECT 'site_qn', identifier, CAST(count(*) AS BIGINT)
+FROM enriched_cdm e
+WHERE NOT EXISTS (SELECT 1 FROM w_report_map_cdm r WHERE r.identifier IS NOT DISTINCT FROM e.identifier)
+GROUP BY identifier"""
+
+INVALID_SERVICE_DATES_SQL = sql.with_ctes(
+    f"d AS (SELECT {sql.trimmed('date')} AS t FROM charge_detail)",
+    "k AS (SELECT CASE WHEN t IS NULL THEN 'null' WHEN t = '' THEN 'empty' "
+    "WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]') "
+    f"AND {sql.strict_ymd('substring(t, 1, 10)')} IS NOT NULL THEN 'with_time' "
+    f"WHEN {sql.strict_ymd('t')} IS NULL THEN 'other' END AS kind, t FROM d)",
+    "kinds AS (SELECT * FROM (VALUES ('null'), ('empty'), ('with_time'), ('other')) AS v(kind))",
+    "c AS (SELECT kind, count(*) AS rows, count(DISTINCT t) AS texts FROM k "
+    "WHERE kind IS NOT NULL GROUP BY kind)",
+) + """SELECT kinds.kind, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows,
+       CAST(coalesce(c.texts, 0) AS BIGINT) AS distinct_texts
+FROM kinds LEFT JOIN c ON kinds.kind = c.kind"""
+
+LATE_CHARGES_SQL = sql.with_ctes(
+    *LINES_CTES,
+    f"x AS (SELECT strftime({sql.strict_ymd('substring(date, 1, 10)')}, '%Y-%m') AS month, acc FROM lines)",
+) + """SELECT month, CASE WHEN month < '2026-01' THEN 'late' ELSE 'early' END AS direction,
+       CAST(count(*) AS BIGINT) AS charges, CAST(count(DISTINCT acc) AS BIGINT) AS exams
+FROM x WHERE month IS NOT NULL AND month <> '2026-01' GROUP BY month"""
+
+MODIFIER_PROFILE_SQL = sql.with_ctes(
+    "m AS (" + " UNION ALL ".join(
+        f"SELECT {i} AS position, {sql.trimmed(f'charge_mod_{i}')} AS modifier FROM charge_detail"
+        for i in range(1, 5)
+    ) + ")"
+) + """SELECT CAST(position AS INTEGER) AS position, modifier, CAST(count(*) AS BIGINT) AS rows,
+       coalesce(modifier IN ('26', '50', '53', 'tc'), false) AS kept
+FROM m GROUP BY position, modifier"""
+
+REPEATED_EXTRACT_ROWS_SQL = (
+    "SELECT *, CAST(count(*) AS BIGINT) AS copies FROM charge_detail GROUP BY ALL HAVING count(*) > 1"
+)
+
+OR_EXAM_MIX_SQL = """SELECT org, exam, CAST(count(*) AS BIGINT) AS rows,
+       CASE WHEN org = 'RM' THEN 'MSHRIS21008OR' WHEN org = 'QN' THEN 'MSQRIS21008OR' END AS counted_as
+FROM or_diagnostic GROUP BY org, exam"""
+
+TRIM_CHANGES_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {sql.trimmed(c)} <> {c}) AS BIGINT) AS changed, "
+    f"CAST(count(*) FILTER (WHERE {c} <> '' AND {sql.trimmed(c)} = '') AS BIGINT) AS blanked "
+    "FROM charge_detail"
+    for c in CHARGE_COLUMNS
+) + ") WHERE changed > 0"
+
+_SUFFIX_SQL = " || ".join(
+    f"(CASE WHEN charge_mod_{i} IN ('26', '50', '53', 'tc') THEN charge_mod_{i} ELSE '' END)"
+    for i in range(1, 5)
+)
+ALLOWED_MODIFIER_SUFFIX_SQL = sql.with_ctes(
+    "m AS (SELECT " + ", ".join(f"{sql.trimmed(c)} AS {c}" for c in MODIFIER_COLUMNS)
+    + " FROM charge_detail)"
+) + f"""SELECT charge_mod_1, charge_mod_2, charge_mod_3, charge_mod_4, {_SUFFIX_SQL} AS suffix,
+       CAST(count(*) AS BIGINT) AS rows
+FROM m GROUP BY charge_mod_1, charge_mod_2, charge_mod_3, charge_mod_4"""
+
+DIRECT_BILLING_CODES_SQL = sql.with_ctes(*LINES_CTES) + f"""SELECT charge_code, charge_mod_1, charge_mod_2, charge_mod_3, charge_mod_4,
+       charge_code || {sql.na('charge_mod_1')} || {sql.na('charge_mod_2')} || {sql.na('charge_mod_3')}
+       || {sql.na('charge_mod_4')} AS code,
+       CAST(count(*) AS BIGINT) AS charges
+FROM lines GROUP BY charge_code, charge_mod_1, charge_mod_2, charge_mod_3, charge_mod_4"""
+
+SERVICE_DATE_FORMS_SQL = sql.with_ctes(
+    f"c AS (SELECT {sql.trimmed('date')} AS date_text, count(*) AS rows FROM charge_detail GROUP BY 1)",
+    f"s AS (SELECT date_text, {sql.upload_date('date_text')} AS start_date, rows FROM c)",
+    f"p AS (SELECT *, {sql.strict_mdy('start_date')} AS service_date FROM s)",
+) + """SELECT date_text, start_date, service_date,
+       strftime(service_date, '%d') || upper(strftime(service_date, '%b')) || strftime(service_date, '%Y')
+         AS day_label,
+       CAST(rows AS BIGINT) AS rows
+FROM p"""
+
+EXAM_CHARGES_SQL = sql.with_ctes(
+    *LINES_CTES,
+    "r AS (SELECT *, count(*) AS copies FROM charge_detail GROUP BY ALL)",
+    f"a AS (SELECT {sql.trimmed('acc')} AS acc, sum(copies) AS rows, count(*) AS distinct_rows "
+    "FROM r GROUP BY 1)",
+    "c AS (SELECT acc, count(*) AS charges, count(DISTINCT charge_code) AS codes FROM lines GROUP BY acc)",
+) + """SELECT a.acc, CAST(a.rows AS BIGINT) AS rows, CAST(coalesce(c.charges, 0) AS BIGINT) AS charges,
+       CAST(coalesce(c.codes, 0) AS BIGINT) AS distinct_codes,
+       CAST(a.rows - a.distinct_rows AS BIGINT) AS repeated_rows
+FROM a LEFT JOIN c ON a.acc IS NOT DISTINCT FROM c.acc"""
+
+POSSIBLE_DUPLICATE_CHARGES_SQL = sql.with_ctes(*LINES_CTES) + """SELECT mrn, substring(date, 1, 10) AS service_day, charge_code,
+       CAST(count(DISTINCT acc) AS BIGINT) AS exams, CAST(count(*) AS BIGINT) AS charges
+FROM lines WHERE mrn IS NOT NULL AND mrn <> '' AND date IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT acc) > 1"""

@@ -150,11 +150,12 @@ CDM_ROWS = f"""{CDM_COUNT_ROWS}
 UNION ALL
 {operating_room('QN', 'MSQRIS21008OR')}"""
 
-ALL_FEEDS_CTES = with_ctes(
+FEED_CTES = (
     TRIMMED_CHARGES, CHARGE_LINES, workbook("cdm_master"), workbook("modality_map"),
     workbook("pat_map"), workbook("dept_map"), workbook("report_map_modality"),
     workbook("report_map_cdm"), MODALITY_ENRICHED, CDM_ENRICHED,
 )
+ALL_FEEDS_CTES = with_ctes(*FEED_CTES)
 
 BATCH_ROWS = f"""batch AS (
   SELECT *, 'mobile_van' AS feed, 'JAN2026' AS batch_label FROM ({DIRECT_ROWS})
@@ -162,3 +163,16 @@ BATCH_ROWS = f"""batch AS (
   UNION ALL SELECT *, 'site_rm', 'JAN2026' FROM ({MODALITY_ROWS})
   UNION ALL SELECT *, 'site_qn', 'JAN2026' FROM ({CDM_ROWS})
 )"""
+
+
+def batch_ctes(*more: str) -> str:
+    """The feed CTEs, the batch's upload rows as ``batch`` and further CTEs."""
+    return with_ctes(*FEED_CTES, BATCH_ROWS, *more)
+
+
+def sorted_set(expr: str) -> str:
+    """Distinct non-null values of a group as a sorted list."""
+    return f"list_sort(list_distinct(list({expr})))"
+
+
+EMPTY_TEXT_LIST = "CAST([] AS VARCHAR[])"
