@@ -17,6 +17,7 @@ from chargevol.plans.audits import nuclear_charge_lines
 from chargevol.plans.batch import batch_upload_rows
 from chargevol.plans.feed_reports import cdm_enriched_of, modality_enriched_of
 from chargevol.plans.presets import BATCH_LABEL, NUCLEAR_MEDICINE, OPERATING_ROOMS
+from chargevol.plans import sql_fragments as sql
 from chargevol.sources.tables import Tables
 
 # Relative standard deviation asked of the distinct-patient sketch.
@@ -213,3 +214,81 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("null_department_volume", F.lit(0)).cast("long").alias("null_department_volume"),
         )
     )
+
+
+# --- reference SQL: each result stated independently over the input tables ---
+
+DEVICE_DAILY_EXAMS_SQL = sql.with_ctes(sql.TRIMMED_CHARGES, sql.CHARGE_LINES) + """SELECT resource, substring(date, 1, 10) AS service_day,
+       CAST(count(DISTINCT acc) AS BIGINT) AS exams, CAST(count(*) AS BIGINT) AS charges
+FROM lines GROUP BY 1, 2"""
+
+OR_ROOM_DAILY_EXAMS_SQL = """SELECT org, resource, date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT acc) AS BIGINT) AS exams
+FROM or_diagnostic WHERE org IN ('RM', 'QN') GROUP BY org, resource, date"""
+
+TOP_CODES_BY_DEPARTMENT_SQL = sql.with_ctes(
+    *sql.FEED_CTES,
+    "t AS (SELECT dep_id AS dept_id, code, count(*) AS volume FROM enriched_cdm_dep GROUP BY 1, 2)",
+    "r AS (SELECT *, row_number() OVER (PARTITION BY dept_id ORDER BY volume DESC, code ASC) AS rank "
+    "FROM t)",
+) + """SELECT dept_id, CAST(rank AS INTEGER) AS rank, code, CAST(volume AS BIGINT) AS volume
+FROM r WHERE rank <= 10"""
+
+SETTING_MIX_SQL = sql.with_ctes(*sql.FEED_CTES) + """SELECT 'site_rm' AS feed, dep_id, ip_or_op, CAST(count(*) AS BIGINT) AS rows
+FROM enriched_mod_dep GROUP BY dep_id, ip_or_op
+UNION ALL
+SELECT 'site_qn', dep_id, ip_or_op, CAST(count(*) AS BIGINT) FROM enriched_cdm_dep GROUP BY dep_id, ip_or_op"""
+
+DEPARTMENT_MONTHLY_ROLLUP_SQL = sql.batch_ctes(
+    "r AS (SELECT feed, dept_id, start_date, volume FROM volume_history "
+    "UNION ALL SELECT feed, dept_id, start_date, volume FROM batch)",
+) + f"""SELECT feed, dept_id, strftime({sql.strict_mdy('start_date')}, '%Y-%m') AS month,
+       CAST(sum(volume) AS BIGINT) AS total_volume, CAST(count(*) AS BIGINT) AS rows
+FROM r GROUP BY 1, 2, 3"""
+
+MONTH_OVER_MONTH_CHANGE_SQL = sql.batch_ctes(
+    "cur AS (SELECT feed, dept_id, sum(volume) AS current FROM batch GROUP BY 1, 2)",
+    "prev AS (SELECT feed, dept_id, sum(volume) AS previous FROM volume_history "
+    "WHERE batch_label = 'DEC2025' GROUP BY 1, 2)",
+) + """SELECT coalesce(c.feed, p.feed) AS feed,
+       CASE WHEN c.feed IS NOT NULL THEN c.dept_id ELSE p.dept_id END AS dept_id,
+       CAST(coalesce(c.current, 0) AS BIGINT) AS current,
+       CAST(coalesce(p.previous, 0) AS BIGINT) AS previous,
+       CAST(coalesce(c.current, 0) - coalesce(p.previous, 0) AS BIGINT) AS change,
+       CASE WHEN coalesce(p.previous, 0) <> 0
+            THEN CAST(coalesce(c.current, 0) AS DOUBLE) / p.previous END AS ratio
+FROM cur c FULL OUTER JOIN prev p
+  ON c.feed IS NOT DISTINCT FROM p.feed AND c.dept_id IS NOT DISTINCT FROM p.dept_id"""
+
+LATE_VOLUME_OVERLAP_SQL = sql.batch_ctes(
+    "n AS (SELECT feed, dept_id, start_date, code, sum(volume) AS new_volume FROM batch "
+    "GROUP BY ALL)",
+    "h AS (SELECT feed, dept_id, start_date, code, sum(volume) AS published_volume "
+    "FROM volume_history WHERE batch_label <> 'JAN2026' GROUP BY ALL)",
+) + """SELECT n.feed, n.dept_id, n.start_date, n.code,
+       CAST(h.published_volume AS BIGINT) AS published_volume, CAST(n.new_volume AS BIGINT) AS new_volume
+FROM n JOIN h ON n.feed IS NOT DISTINCT FROM h.feed AND n.dept_id IS NOT DISTINCT FROM h.dept_id
+  AND n.start_date IS NOT DISTINCT FROM h.start_date AND n.code IS NOT DISTINCT FROM h.code"""
+
+FEED_RECONCILIATION_SQL = sql.batch_ctes(
+    "ch AS (SELECT count(*) AS all_c, "
+    "count(*) FILTER (WHERE location <> 'PP' AND visit <> '86') AS kept_c FROM lines)",
+    "dn AS (SELECT coalesce(sum(charges), 0) AS d FROM ("
+    "SELECT p.charges FROM (SELECT charge_code, count(*) AS charges FROM lines "
+    "WHERE location <> 'PP' AND visit <> '86' GROUP BY 1) p "
+    "WHERE NOT EXISTS (SELECT 1 FROM cdm_prefixed c "
+    "WHERE c.charge_code_out = '154' || p.charge_code AND c.optb_cpt4 IS NOT NULL)))",
+    "dq AS (SELECT count(*) AS d FROM lines l WHERE NOT EXISTS (SELECT 1 FROM w_cdm_master c "
+    "WHERE c.charge_code IS NOT DISTINCT FROM l.charge_code AND c.general_cpt4_code IS NOT NULL))",
+    "v AS (SELECT feed, "
+    "sum(CASE WHEN coalesce(dept_id LIKE '%21008OR', false) THEN 0 ELSE volume END) AS volume, "
+    "sum(CASE WHEN coalesce(dept_id LIKE '%21008OR', false) THEN volume ELSE 0 END) AS or_volume, "
+    "sum(CASE WHEN dept_id IS NULL THEN volume ELSE 0 END) AS null_volume FROM batch GROUP BY feed)",
+    "f AS (SELECT 'mobile_van' AS feed, all_c AS charges, 0 AS dropped FROM ch "
+    "UNION ALL SELECT 'nuclear_medicine', kept_c, (SELECT d FROM dn) FROM ch "
+    "UNION ALL SELECT 'site_rm', all_c, 0 FROM ch "
+    "UNION ALL SELECT 'site_qn', all_c, (SELECT d FROM dq) FROM ch)",
+) + """SELECT f.feed, CAST(f.charges AS BIGINT) AS charges, CAST(f.dropped AS BIGINT) AS dropped,
+       CAST(coalesce(v.volume, 0) AS BIGINT) AS volume, CAST(coalesce(v.or_volume, 0) AS BIGINT) AS or_volume,
+       CAST(coalesce(v.null_volume, 0) AS BIGINT) AS null_department_volume
+FROM f LEFT JOIN v ON f.feed = v.feed"""

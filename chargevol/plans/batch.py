@@ -33,6 +33,7 @@ from chargevol.plans.presets import (
     SITE_QN,
     SITE_RM,
 )
+from chargevol.plans import sql_fragments as sql
 from chargevol.session import ensure_checkpoint_dir
 from chargevol.sources.tables import Tables
 
@@ -73,27 +74,39 @@ def charge_combos(lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_rows(t: Tables, combos: DataFrame | None = None) -> DataFrame:
-    """Upload rows (with ordering columns) of all four feeds, tagged by feed."""
-    if combos is None:
-        combos = charge_combos(charge_lines(t.charge_detail))
-    direct = feeds.direct_volumes(combos)
-    prefixed = feeds.prefixed_volumes(combos.where("nm_kept"), t.cdm_prefixed)
-    modality = feeds.modality_volumes(
-        feeds.modality_enriched(combos, t.modality_map, t.pat_map, t.report_map_modality),
-        t.or_diagnostic,
-    )
-    cdm = feeds.cdm_volumes(
-        feeds.cdm_enriched(combos, t.cdm_master, t.pat_map, t.dept_map, t.report_map_cdm),
-        t.or_diagnostic,
-    )
-    parts = [
-        rows.withColumn("feed", F.lit(name))
-        for name, rows in zip(FEEDS, (direct, prefixed, modality, cdm))
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def feed_rows(t: Tables, feeds_to_run: tuple[str, ...] = FEEDS) -> DataFrame:
+    """Upload rows (with ordering columns) of the given feeds, tagged by feed.
+
+    With several feeds the charge lines are pre-aggregated once into
+    combinations shared by all of them; a single feed counts its lines
+    directly.  Only the inputs of the requested feeds are read.
+    """
+    unknown = set(feeds_to_run) - set(FEEDS)
+    if unknown:
+        raise ValueError(f"unknown feeds: {sorted(unknown)}")
+    lines = charge_lines(t.charge_detail)
+    if len(feeds_to_run) > 1:
+        lines = charge_combos(lines)
+        kept = lines.where("nm_kept")
+    else:
+        kept = feeds.nuclear_lines(lines)
+    builders = {
+        MOBILE_VAN.name: lambda: feeds.direct_volumes(lines),
+        NUCLEAR_MEDICINE.name: lambda: feeds.prefixed_volumes(kept, t.cdm_prefixed),
+        SITE_RM.name: lambda: feeds.modality_volumes(
+            feeds.modality_enriched(lines, t.modality_map, t.pat_map, t.report_map_modality),
+            t.or_diagnostic,
+        ),
+        SITE_QN.name: lambda: feeds.cdm_volumes(
+            feeds.cdm_enriched(lines, t.cdm_master, t.pat_map, t.dept_map, t.report_map_cdm),
+            t.or_diagnostic,
+        ),
+    }
+    out = None
+    for name in FEEDS:
+        if name in feeds_to_run:
+            rows = builders[name]().withColumn("feed", F.lit(name))
+            out = rows if out is None else out.unionByName(rows)
     return out
 
 
@@ -156,7 +169,7 @@ def run_batch(
     ``(feed, batch_label)`` partition by default, so rerunning after a stop
     leaves every batch exactly once.
     """
-    staged = stage_rows(feed_rows(t).where(F.col("feed").isin(*feeds_to_run)))
+    staged = stage_rows(feed_rows(t, feeds_to_run))
     result = BatchResult(
         rows=staged.select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
     )
@@ -168,6 +181,16 @@ def run_batch(
     return result
 
 
+def publish_charge_lines(extract: DataFrame, path: str, mode: str = "append") -> DataFrame:
+    """Write the long charge table of an extract and return it as stored."""
+    charge_lines(extract).write.mode(mode).parquet(path)
+    return extract.sparkSession.read.parquet(path)
+
+
 def published_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The whole history after a run, read back from storage."""
     return read_history(spark, history_path)
+
+
+# Reference SQL for the batch's upload rows, stated independently of the plans.
+MONTHLY_BATCH_ALL_FEEDS_SQL = sql.batch_ctes() + "SELECT * FROM batch"

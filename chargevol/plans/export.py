@@ -122,3 +122,18 @@ def upload_file_name(prefix: str, bounds_row=None, batch_label: str | None = Non
         return f"{prefix}{batch_label}.csv"
     label = bounds_row["range_label"] if bounds_row is not None else None
     return f"{prefix}{label or 'undated'}.csv"
+
+
+def upload_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date range of the mobile-van and nuclear-medicine uploads, per feed.
+
+    The bounds, the count of start dates that are not real MM/DD/YYYY days
+    and the ``DDMONYYYY to DDMONYYYY`` label their file names carry.
+    """
+    from chargevol.plans.feed_reports import direct_rows, prefixed_rows
+    from chargevol.sources.tables import Tables
+
+    t = Tables(spark, tables_dir)
+    direct = date_bounds(direct_rows(t)).select(F.lit("mobile_van").alias("feed"), "*")
+    prefixed = date_bounds(prefixed_rows(t)).select(F.lit("nuclear_medicine").alias("feed"), "*")
+    return direct.unionByName(prefixed)

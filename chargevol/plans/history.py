@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from chargevol.functions.dates import month_start_of_label, strict_upload_date
 from chargevol.layouts import HISTORY_COLUMNS, HISTORY_SCHEMA, UPLOAD_COLUMNS
+from chargevol.plans import sql_fragments as sql
 
 _PARTITION_VALUE = re.compile(r"^[A-Za-z0-9_]+$")
 
@@ -131,3 +132,26 @@ def history_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days of each published batch month without any volume from a feed."""
     return missing_days(spark.read.parquet(f"{tables_dir.rstrip('/')}/volume_history.parquet"))
+
+
+# --- reference SQL: each result stated independently over the stored history ---
+
+HISTORY_BATCH_SUMMARY_SQL = sql.with_ctes(
+    "r AS (SELECT *, count(*) AS copies FROM volume_history GROUP BY ALL)"
+) + f"""SELECT feed, batch_label, CAST(sum(copies) AS BIGINT) AS rows,
+       CAST(sum(volume * copies) AS BIGINT) AS total_volume, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(sum(CASE WHEN dept_id IS NULL THEN copies ELSE 0 END) AS BIGINT) AS null_departments,
+       min({sql.strict_mdy('start_date')}) AS first_date, max({sql.strict_mdy('start_date')}) AS last_date
+FROM r GROUP BY feed, batch_label"""
+
+_MONTHS = "['JAN', 'FEB', 'MAR', 'APR', 'MAY', 'JUN', 'JUL', 'AUG', 'SEP', 'OCT', 'NOV', 'DEC']"
+HISTORY_MISSING_DAYS_SQL = sql.with_ctes(
+    "b AS (SELECT DISTINCT feed, batch_label FROM volume_history "
+    "WHERE regexp_full_match(batch_label, '[A-Z]{3}[0-9]{4}'))",
+    f"m AS (SELECT feed, batch_label, list_position({_MONTHS}, substring(batch_label, 1, 3)) AS mon, "
+    "CAST(substring(batch_label, 4, 4) AS INTEGER) AS yr FROM b)",
+    "days AS (SELECT feed, batch_label, CAST(unnest(generate_series(make_date(yr, mon, 1), "
+    "last_day(make_date(yr, mon, 1)), INTERVAL 1 DAY)) AS DATE) AS day FROM m WHERE mon > 0)",
+    f"cov AS (SELECT DISTINCT feed, batch_label, {sql.strict_mdy('start_date')} AS day FROM volume_history)",
+) + """SELECT d.feed, d.batch_label, d.day FROM days d
+WHERE NOT EXISTS (SELECT 1 FROM cov c WHERE c.feed = d.feed AND c.batch_label = d.batch_label AND c.day = d.day)"""

@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,7 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 def normalise_name(name: str | None) -> str:
@@ -47,8 +50,13 @@ def _column_index(letters: str) -> int:
     return index - 1
 
 
+def _unescape(text: str) -> str:
+    """Decode the _xHHHH_ escapes spreadsheets use for control characters."""
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
+
+
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    return _unescape("".join(t.text or "" for t in node.iter(f"{_MAIN}t")))
 
 
 def _number_text(raw: str) -> str:
@@ -213,6 +221,11 @@ def read_mapping_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx")
     )
 
 
+def read_typed_cdm(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Charge-master workbooks with declared types (see :func:`typed_cdm`)."""
+    return typed_cdm(read_workbooks(spark, path, CDM_MASTER_COLUMNS, glob))
+
+
 def typed_cdm(cdm_text: DataFrame) -> DataFrame:
     """The charge master with declared types: price a double, effective date a date.
 
@@ -232,3 +245,8 @@ def typed_cdm(cdm_text: DataFrame) -> DataFrame:
         else:
             cols.append(blank_to_null(c).alias(c))
     return cdm_text.select(*cols)
+
+
+# The decoder runs in executors' Python workers.  Ship it with the task by
+# value, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
