@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from chargevol.functions.dates import day_label, strict_upload_date
 from chargevol.functions.text import quoted
 from chargevol.layouts import UPLOAD_COLUMNS
+from chargevol.plans import sql_fragments as sql
 from chargevol.operators.numbering import with_line_numbers
 from chargevol.session import HadoopFiles
 
@@ -137,3 +138,25 @@ def upload_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     direct = date_bounds(direct_rows(t)).select(F.lit("mobile_van").alias("feed"), "*")
     prefixed = date_bounds(prefixed_rows(t)).select(F.lit("nuclear_medicine").alias("feed"), "*")
     return direct.unionByName(prefixed)
+
+
+def _range_sql(feed: str, rows_sql: str) -> str:
+    day = sql.strict_mdy("start_date")
+    label = (
+        "strftime({d}, '%d') || upper(strftime({d}, '%b')) || strftime({d}, '%Y')"
+    )
+    first, last = f"min({day})", f"max({day})"
+    return (
+        f"SELECT '{feed}' AS feed, {first} AS first_date, {last} AS last_date, "
+        f"CAST(count(*) FILTER (WHERE {day} IS NULL) AS BIGINT) AS invalid_dates, "
+        f"{label.format(d=first)} || ' to ' || {label.format(d=last)} AS range_label "
+        f"FROM ({rows_sql})"
+    )
+
+
+# Reference SQL for the upload date ranges, stated independently of the plans.
+UPLOAD_FILE_NAMES_SQL = sql.ALL_FEEDS_CTES + (
+    _range_sql("mobile_van", sql.DIRECT_ROWS)
+    + "\nUNION ALL\n"
+    + _range_sql("nuclear_medicine", sql.PREFIXED_ROWS)
+)
