@@ -14,7 +14,10 @@ from chargevol.functions.dates import first_ten, strict_upload_date
 from chargevol.operators.charges import charge_lines
 from chargevol.plans import feeds
 from chargevol.plans.audits import nuclear_charge_lines
-from chargevol.plans.batch import batch_upload_rows
+from chargevol.functions.codes import prefixed_key
+from chargevol.operators.lookups import lookup_join
+from chargevol.plans.batch import batch_upload_rows, staged_combos
+from chargevol.plans.feeds import WEIGHT
 from chargevol.plans.feed_reports import cdm_enriched_of, modality_enriched_of
 from chargevol.plans.presets import BATCH_LABEL, NUCLEAR_MEDICINE, OPERATING_ROOMS
 from chargevol.plans import sql_fragments as sql
@@ -161,58 +164,75 @@ def late_volume_overlap(spark: SparkSession, tables_dir: str, batch_label: str =
 
 
 def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed: charges read, charges dropped for lack of a billing code, volumes."""
-    from chargevol.plans.audits import unmapped_cdm_codes, unmapped_prefixed_codes
+    """Per feed: charges read, charges dropped for lack of a billing code, volumes.
 
+    Everything is derived from the staged charge combinations, so the extract
+    is scanned once: the charge counts are sums of combination weights, the
+    dropped charges are the weights of combinations whose code has no usable
+    charge-master row, and the volumes come from the batch built on them.
+    """
     t = Tables(spark, tables_dir)
-    lines = charge_lines(t.charge_detail)
-    kept = F.coalesce(
-        (F.col("location") != NUCLEAR_MEDICINE.excluded_location)
-        & (F.col("visit") != NUCLEAR_MEDICINE.excluded_visit),
-        F.lit(False),
+    combos = staged_combos(t)
+    prefixed_usable = (
+        t.cdm_prefixed.where(F.col("optb_cpt4").isNotNull())
+        .select(F.col("charge_code_out").alias("__key"))
+        .distinct()
+    )
+    billable = (
+        t.cdm_master.where(F.col("general_cpt4_code").isNotNull())
+        .select(F.col("charge_code").alias("__code"))
+        .distinct()
+    )
+    flagged = lookup_join(
+        lookup_join(
+            combos.withColumn("__key", prefixed_key(NUCLEAR_MEDICINE.prefix, "charge_code")),
+            prefixed_usable.withColumn("__nm_usable", F.lit(True)),
+            [("__key", "__key")],
+        ),
+        billable.withColumn("__qn_billable", F.lit(True)),
+        [("charge_code", "__code")],
     )
-    totals = lines.agg(
-        F.count(F.lit(1)).alias("all_charges"), F.count_if(kept).alias("kept_charges")
+    weight = F.col(WEIGHT)
+    nm_dropped = F.col("nm_kept") & F.col("__nm_usable").isNull()
+    totals = flagged.agg(
+        F.sum(weight).alias("all_charges"),
+        F.sum(F.when(F.col("nm_kept"), weight).otherwise(0)).alias("kept_charges"),
+        F.sum(F.when(nm_dropped, weight).otherwise(0)).alias("nm_dropped"),
+        F.sum(F.when(F.col("__qn_billable").isNull(), weight).otherwise(0)).alias("qn_dropped"),
     )
     per_feed = [
-        ("mobile_van", "all_charges"), ("nuclear_medicine", "kept_charges"),
-        ("site_rm", "all_charges"), ("site_qn", "all_charges"),
+        ("mobile_van", "all_charges", None), ("nuclear_medicine", "kept_charges", "nm_dropped"),
+        ("site_rm", "all_charges", None), ("site_qn", "all_charges", "qn_dropped"),
     ]
     read = totals.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(f).alias("feed"), F.col(c).cast("long").alias("charges"))
-                    for f, c in per_feed
+                    F.struct(
+                        F.lit(f).alias("feed"),
+                        F.coalesce(F.col(c), F.lit(0)).cast("long").alias("charges"),
+                        (F.coalesce(F.col(d), F.lit(0)) if d else F.lit(0)).cast("long").alias("dropped"),
+                    )
+                    for f, c, d in per_feed
                 ]
             )
         ).alias("s")
     ).select("s.*")
-    dropped_nm = unmapped_prefixed_codes(spark, tables_dir).agg(F.sum("charges").alias("d"))
-    dropped_qn = unmapped_cdm_codes(spark, tables_dir).agg(F.sum("charges").alias("d"))
-    dropped = (
-        dropped_nm.select(F.lit("nuclear_medicine").alias("feed"), "d")
-        .unionByName(dropped_qn.select(F.lit("site_qn").alias("feed"), "d"))
-    )
     is_or = F.coalesce(F.col("dept_id").endswith("21008OR"), F.lit(False))
-    volumes = batch_upload_rows(t).groupBy("feed").agg(
+    volumes = batch_upload_rows(t, combos=combos).groupBy("feed").agg(
         F.sum(F.when(~is_or, F.col("volume")).otherwise(0)).cast("long").alias("volume"),
         F.sum(F.when(is_or, F.col("volume")).otherwise(0)).cast("long").alias("or_volume"),
         F.sum(F.when(F.col("dept_id").isNull(), F.col("volume")).otherwise(0))
         .cast("long")
         .alias("null_department_volume"),
     )
-    return (
-        read.join(dropped, "feed", "left")
-        .join(volumes, "feed", "left")
-        .select(
-            "feed",
-            "charges",
-            F.coalesce("d", F.lit(0)).cast("long").alias("dropped"),
-            F.coalesce("volume", F.lit(0)).cast("long").alias("volume"),
-            F.coalesce("or_volume", F.lit(0)).cast("long").alias("or_volume"),
-            F.coalesce("null_department_volume", F.lit(0)).cast("long").alias("null_department_volume"),
-        )
+    return read.join(volumes, "feed", "left").select(
+        "feed",
+        "charges",
+        "dropped",
+        F.coalesce("volume", F.lit(0)).cast("long").alias("volume"),
+        F.coalesce("or_volume", F.lit(0)).cast("long").alias("or_volume"),
+        F.coalesce("null_department_volume", F.lit(0)).cast("long").alias("null_department_volume"),
     )
 
 

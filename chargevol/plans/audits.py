@@ -406,34 +406,32 @@ def service_date_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exam_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trimmed accession: rows, charges, distinct codes and repeated rows.
 
-    Identical stored rows are collapsed first (one shuffle, pre-aggregated on
-    the map side), so the per-exam work runs on distinct rows with weights.
+    Identical stored rows are collapsed first (pre-aggregated on the map
+    side), then each distinct row is expanded to its filled codes and one
+    aggregation per accession yields every figure; an accession's distinct
+    code count is its only distinct aggregate.
     """
     t = Tables(spark, tables_dir)
     distinct_rows = t.charge_detail.groupBy(*CHARGE_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies")
     )
     codes = F.filter(F.array(*[trim_ws(s) for s in SLOT_COLUMNS]), lambda x: x != "")
-    rows = distinct_rows.select(
-        trim_ws("acc").alias("acc"), "copies", codes.alias("codes")
-    )
-    per_exam = rows.groupBy("acc").agg(
-        F.sum("copies").cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        F.sum(F.col("copies") * F.size("codes")).cast("long").alias("charges"),
-    )
-    per_code = (
-        rows.select("acc", F.explode("codes").alias("code"))
-        .groupBy("acc")
-        .agg(F.count_distinct("code").cast("long").alias("distinct_codes"))
-    )
-    joined = per_exam.join(per_code, "acc", "left")
-    return joined.select(
-        "acc",
-        "rows",
-        "charges",
-        F.coalesce("distinct_codes", F.lit(0)).cast("long").alias("distinct_codes"),
-        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
+    expanded = distinct_rows.select(
+        trim_ws("acc").alias("acc"), "copies", F.posexplode_outer(codes).alias("pos", "code")
+    )
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return expanded.groupBy("acc").agg(
+        F.sum(F.when(first, F.col("copies")).otherwise(0)).cast("long").alias("rows"),
+        F.sum(F.when(F.col("code").isNotNull(), F.col("copies")).otherwise(0))
+        .cast("long")
+        .alias("charges"),
+        F.count_distinct("code").cast("long").alias("distinct_codes"),
+        (
+            F.sum(F.when(first, F.col("copies")).otherwise(0))
+            - F.sum(F.when(first, 1).otherwise(0))
+        )
+        .cast("long")
+        .alias("repeated_rows"),
     )
 
 

@@ -74,21 +74,35 @@ def charge_combos(lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_rows(t: Tables, feeds_to_run: tuple[str, ...] = FEEDS) -> DataFrame:
+def staged_combos(t: Tables) -> DataFrame:
+    """The extract's charge combinations, computed once and staged.
+
+    The staged table is read by every feed instead of the extract, so the
+    extract is scanned and unpivoted once per batch, and a lost executor
+    costs a re-read of the small staged table, not of the extract.
+    """
+    return stage_rows(charge_combos(charge_lines(t.charge_detail)))
+
+
+def feed_rows(
+    t: Tables, feeds_to_run: tuple[str, ...] = FEEDS, combos: DataFrame | None = None
+) -> DataFrame:
     """Upload rows (with ordering columns) of the given feeds, tagged by feed.
 
-    With several feeds the charge lines are pre-aggregated once into
+    With several feeds the charge lines are pre-aggregated once into staged
     combinations shared by all of them; a single feed counts its lines
     directly.  Only the inputs of the requested feeds are read.
     """
     unknown = set(feeds_to_run) - set(FEEDS)
     if unknown:
         raise ValueError(f"unknown feeds: {sorted(unknown)}")
-    lines = charge_lines(t.charge_detail)
-    if len(feeds_to_run) > 1:
-        lines = charge_combos(lines)
+    if combos is None and len(feeds_to_run) > 1:
+        combos = staged_combos(t)
+    if combos is not None:
+        lines = combos
         kept = lines.where("nm_kept")
     else:
+        lines = charge_lines(t.charge_detail)
         kept = feeds.nuclear_lines(lines)
     builders = {
         MOBILE_VAN.name: lambda: feeds.direct_volumes(lines),
@@ -110,9 +124,13 @@ def feed_rows(t: Tables, feeds_to_run: tuple[str, ...] = FEEDS) -> DataFrame:
     return out
 
 
-def batch_upload_rows(t: Tables, batch_label: str = BATCH_LABEL) -> DataFrame:
+def batch_upload_rows(
+    t: Tables, batch_label: str = BATCH_LABEL, combos: DataFrame | None = None
+) -> DataFrame:
     """The batch's upload rows of all feeds with ``feed`` and ``batch_label``."""
-    return feed_rows(t).select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
+    return feed_rows(t, FEEDS, combos).select(
+        *UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label")
+    )
 
 
 def monthly_batch_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
