@@ -124,6 +124,29 @@ def missing_days(history: DataFrame) -> DataFrame:
     return calendar.join(covered, ["feed", "batch_label", "day"], "left_anti")
 
 
+def double_publishes(history: DataFrame) -> DataFrame:
+    """Per feed and batch: how often its distinct rows are stored.
+
+    A batch appended twice stores every one of its rows at least twice, so
+    ``min_copies >= 2`` flags it as republished.  Equal rows within one
+    publish are legitimate (a bag of daily counts), which is why the whole
+    batch, not single rows, is judged.
+    """
+    per_row = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return per_row.groupBy("feed", "batch_label").agg(
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        F.sum("copies").cast("long").alias("rows"),
+        F.min("copies").cast("long").alias("min_copies"),
+        F.max("copies").cast("long").alias("max_copies"),
+        (F.min("copies") >= 2).alias("republished"),
+    )
+
+
+def history_double_publishes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches of the stored history that look published more than once."""
+    return double_publishes(spark.read.parquet(f"{tables_dir.rstrip('/')}/volume_history.parquet"))
+
+
 def history_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and batch of the stored history: rows, volume, dates."""
     return batch_summary(spark.read.parquet(f"{tables_dir.rstrip('/')}/volume_history.parquet"))
@@ -155,3 +178,10 @@ HISTORY_MISSING_DAYS_SQL = sql.with_ctes(
     f"cov AS (SELECT DISTINCT feed, batch_label, {sql.strict_mdy('start_date')} AS day FROM volume_history)",
 ) + """SELECT d.feed, d.batch_label, d.day FROM days d
 WHERE NOT EXISTS (SELECT 1 FROM cov c WHERE c.feed = d.feed AND c.batch_label = d.batch_label AND c.day = d.day)"""
+
+HISTORY_DOUBLE_PUBLISHES_SQL = sql.with_ctes(
+    "r AS (SELECT *, count(*) AS copies FROM volume_history GROUP BY ALL)"
+) + """SELECT feed, batch_label, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(sum(copies) AS BIGINT) AS rows, CAST(min(copies) AS BIGINT) AS min_copies,
+       CAST(max(copies) AS BIGINT) AS max_copies, min(copies) >= 2 AS republished
+FROM r GROUP BY feed, batch_label"""

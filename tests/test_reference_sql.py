@@ -27,6 +27,9 @@ QUERIES = {
     "upload_file_names": (export.upload_file_names, export.UPLOAD_FILE_NAMES_SQL),
     "history_batch_summary": (history.history_batch_summary, history.HISTORY_BATCH_SUMMARY_SQL),
     "history_missing_days": (history.history_missing_days, history.HISTORY_MISSING_DAYS_SQL),
+    "history_double_publishes": (
+        history.history_double_publishes, history.HISTORY_DOUBLE_PUBLISHES_SQL,
+    ),
     **{
         name: (getattr(audits, name), getattr(audits, name.upper() + "_SQL"))
         for name in (
