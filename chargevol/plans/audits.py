@@ -20,7 +20,7 @@ from chargevol.layouts import CHARGE_COLUMNS, MAPPING_TABLES, MODIFIER_COLUMNS,
 from chargevol.operators.charges import charge_lines, trim_columns
 from chargevol.operators.lookups import lookup_join
 from chargevol.plans import feeds
-from chargevol.plans.presets import NUCLEAR_MEDICINE
+from chargevol.plans.presets import NUCLEAR_MEDICINE, OPERATING_ROOMS
 from chargevol.plans import sql_fragments as sql
 from chargevol.sources.tables import Tables
 
@@ -322,8 +322,6 @@ def repeated_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def or_exam_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OR rows per stored organisation and exam, and which OR count takes them."""
     t = Tables(spark, tables_dir)
-    from chargevol.plans.presets import OPERATING_ROOMS
-
     counted = None
     for b in OPERATING_ROOMS:
         counted = (F.when if counted is None else counted.when)(F.col("org") == b.org, b.department)

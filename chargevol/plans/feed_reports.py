@@ -8,7 +8,6 @@ an action runs.  These are the building blocks the batch job publishes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargevol.layouts import CHARGE_COLUMNS
 from chargevol.operators.charges import LINE_COLUMNS, charge_lines as long_charges
