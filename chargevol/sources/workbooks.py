@@ -151,9 +151,13 @@ def _decoder(columns: Sequence[str], by_position: bool):
                     if missing:
                         raise ValueError(f"workbook {path} lacks the columns {missing}")
                     positions = [header.index(w) for w in wanted]
-                for number, cells in enumerate(rows[1:], start=2):
-                    if not any(v is not None for v in cells):
-                        continue
+                # Blank rows inside the data are rows of missing values; blank
+                # rows after the last filled one are sheet padding.
+                last = max(
+                    (i for i, cells in enumerate(rows) if any(v is not None for v in cells)),
+                    default=0,
+                )
+                for number, cells in enumerate(rows[1 : last + 1], start=2):
                     out["source_file"].append(path)
                     out["sheet_row"].append(number)
                     for c, p in zip(columns, positions):

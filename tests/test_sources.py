@@ -100,3 +100,14 @@ def test_mapping_workbooks_become_key_value_rows(spark, work_dir):
     assert rows == sorted(
         [("pat_map", "I", "IP"), ("pat_map", None, "OP"), ("dept_map", "10", "CT")], key=str
     )
+
+
+def test_blank_rows_inside_data_stay_and_trailing_ones_go(spark, work_dir):
+    write_workbook(
+        os.path.join(work_dir, "pat_map.xlsx"),
+        [["code", "ip_or_op"], ["I", "IP"], [None, None], ["O", "OP"], [None, None]],
+    )
+    rows = read_mapping_workbooks(spark, work_dir).collect()
+    assert sorted((tuple(r) for r in rows), key=str) == sorted(
+        [("pat_map", "I", "IP"), ("pat_map", None, None), ("pat_map", "O", "OP")], key=str
+    )
