@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargevol.session import ensure_checkpoint_dir
+from chargevol.session import stage
 
 _POSITION_BITS = 33
 
@@ -23,10 +23,9 @@ def with_line_numbers(
     df: DataFrame, order: Sequence[Column | str], name: str = "line_no", start: int = 1
 ) -> DataFrame:
     """Add ``name``: 1-based (or ``start``-based) position of each row in ``order``."""
-    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("__row_id", F.monotonically_increasing_id())
-    # Fix the ids on reliable storage so both uses below see the same numbering.
-    ordered = ordered.checkpoint(eager=True)
+    # Store the ids so both uses below see the same numbering.
+    ordered = stage(ordered, "numbered")
     part = F.shiftright(F.col("__row_id"), _POSITION_BITS)
     counts = ordered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
     offsets = counts.select(

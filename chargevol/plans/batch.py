@@ -34,7 +34,7 @@ from chargevol.plans.presets import (
     SITE_RM,
 )
 from chargevol.plans import sql_fragments as sql
-from chargevol.session import ensure_checkpoint_dir
+from chargevol.session import stage
 from chargevol.sources.tables import Tables
 
 COMBO_KEYS = ("date", "org", "resource", "pat_type", "charge_code") + MODIFIER_COLUMNS
@@ -81,7 +81,7 @@ def staged_combos(t: Tables) -> DataFrame:
     extract is scanned and unpivoted once per batch, and a lost executor
     costs a re-read of the small staged table, not of the extract.
     """
-    return stage_rows(charge_combos(charge_lines(t.charge_detail)))
+    return stage(charge_combos(charge_lines(t.charge_detail)), "charge-combos")
 
 
 def feed_rows(
@@ -139,9 +139,8 @@ def monthly_batch_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_rows(rows: DataFrame) -> DataFrame:
-    """Materialise rows on reliable storage and cut their lineage."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    """Materialise upload rows as a table in the shared folder, cutting lineage."""
+    return stage(rows, "upload-rows")
 
 
 @dataclass

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -22,17 +22,24 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point reliable checkpoints at the shared folder if not already set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder path under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (a lost executor costs a re-read of the staged
+    table, not a recomputation from the sources), fixes values that are not
+    deterministic across recomputations, and gives the optimizer the staged
+    table's real size.
+    """
+    path = new_work_dir(df.sparkSession, f"staged-{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class HadoopFiles:
     """File operations through Hadoop's FileSystem, for any cluster file system."""
 

@@ -23,8 +23,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert all("mrn" not in line and "name:" not in line for line in scans)
 
 
-def test_batch_scans_the_extract_once(spark, sf001):
-    df = batch.monthly_batch_all_feeds(spark, sf001)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert "charge_detail" in final
+def test_batch_reads_the_extract_only_to_stage_combinations(spark, sf001):
+    from chargevol.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    combos = batch.staged_combos(t)
+    text = plan(batch.feed_rows(t, batch.FEEDS, combos))
+    assert "charge_detail.parquet" not in text
+    assert "staged-charge-combos" in text
+    assert "SortMergeJoin" not in text
