@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.layouts import CDM_MASTER_COLUMNS, MAPPING_TABLES
+from chargevol.session import stage
 from chargevol.sources.extracts import read_cdm_csv, read_charge_extract, read_or_extract
 from chargevol.sources.workbooks import read_mapping_workbooks, read_workbook_table
 
@@ -37,7 +38,12 @@ class BatchFiles:
 
 
 class FileTables:
-    """The batch's tables read from its files (same names as ``Tables``)."""
+    """The batch's tables read from its files (same names as ``Tables``).
+
+    Workbooks are decoded once and staged as a table in the shared folder, so
+    every lookup join reads the staged table (with its real size) instead of
+    decoding the workbooks again.
+    """
 
     def __init__(self, spark: SparkSession, files: BatchFiles):
         self.spark = spark
@@ -63,12 +69,12 @@ class FileTables:
     @cached_property
     def cdm_master(self) -> DataFrame:
         path = self._need(self.files.cdm_workbooks, "charge-master workbooks")
-        return read_workbook_table(self.spark, path, CDM_MASTER_COLUMNS)
+        return stage(read_workbook_table(self.spark, path, CDM_MASTER_COLUMNS), "cdm-master")
 
     @cached_property
     def mappings(self) -> DataFrame:
         path = self._need(self.files.mapping_workbooks, "mapping workbooks")
-        return read_mapping_workbooks(self.spark, path)
+        return stage(read_mapping_workbooks(self.spark, path), "mappings")
 
     def mapping(self, name: str) -> DataFrame:
         key, value = MAPPING_TABLES[name]
