@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargevol.functions.codes import prefixed_key
-from chargevol.functions.dates import first_ten, strict_upload_date
+from chargevol.functions.dates import first_ten, strict_upload_date, upload_date
 from chargevol.operators.charges import charge_lines
 from chargevol.operators.lookups import lookup_join
 from chargevol.plans import feeds
@@ -235,6 +235,60 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_daily_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and upload day: charges read against volume uploaded.
+
+    ``charges`` counts the charge lines whose service date slices to that
+    upload date (for nuclear medicine only rows its exclusions keep);
+    ``volume`` is the feed's uploaded volume for the day, operating-room rows
+    excluded.  ``difference`` = volume - charges: negative where charges were
+    dropped (no billing code), positive where duplicate lookup rows multiplied
+    them.  Both sides come from the staged charge combinations, so the
+    extract is scanned once.
+    """
+    t = Tables(spark, tables_dir)
+    combos = staged_combos(t)
+    day = upload_date("date")
+    read = combos.groupBy(day.alias("start_date")).agg(
+        F.sum(WEIGHT).alias("all_charges"),
+        F.sum(F.when(F.col("nm_kept"), F.col(WEIGHT)).otherwise(0)).alias("kept_charges"),
+    )
+    per_feed = read.select(
+        "start_date",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(f).alias("feed"), F.col(c).cast("long").alias("charges"))
+                    for f, c in (
+                        ("mobile_van", "all_charges"), ("nuclear_medicine", "kept_charges"),
+                        ("site_rm", "all_charges"), ("site_qn", "all_charges"),
+                    )
+                ]
+            )
+        ).alias("s"),
+    ).select("s.feed", "start_date", "s.charges")
+    is_or = F.coalesce(F.col("dept_id").endswith("21008OR"), F.lit(False))
+    uploaded = (
+        batch_upload_rows(t, combos=combos)
+        .where(~is_or)
+        .groupBy(F.col("feed").alias("u_feed"), F.col("start_date").alias("u_date"))
+        .agg(F.sum("volume").cast("long").alias("volume"))
+    )
+    cond = (per_feed["feed"] == uploaded["u_feed"]) & per_feed["start_date"].eqNullSafe(
+        uploaded["u_date"]
+    )
+    joined = per_feed.join(uploaded, cond, "full_outer")
+    charges = F.coalesce("charges", F.lit(0)).cast("long")
+    volume = F.coalesce("volume", F.lit(0)).cast("long")
+    return joined.select(
+        F.coalesce("feed", "u_feed").alias("feed"),
+        F.when(F.col("feed").isNotNull(), F.col("start_date")).otherwise(F.col("u_date")).alias("start_date"),
+        charges.alias("charges"),
+        volume.alias("volume"),
+        (volume - charges).alias("difference"),
+    ).where((F.col("charges") > 0) | (F.col("volume") > 0))
+
+
 # --- reference SQL: each result stated independently over the input tables ---
 
 DEVICE_DAILY_EXAMS_SQL = sql.with_ctes(sql.TRIMMED_CHARGES, sql.CHARGE_LINES) + """SELECT resource, substring(date, 1, 10) AS service_day,
@@ -311,3 +365,19 @@ FEED_RECONCILIATION_SQL = sql.batch_ctes(
        CAST(coalesce(v.volume, 0) AS BIGINT) AS volume, CAST(coalesce(v.or_volume, 0) AS BIGINT) AS or_volume,
        CAST(coalesce(v.null_volume, 0) AS BIGINT) AS null_department_volume
 FROM f LEFT JOIN v ON f.feed = v.feed"""
+
+FEED_DAILY_RECONCILIATION_SQL = sql.batch_ctes(
+    f"r AS (SELECT {sql.upload_date('date')} AS start_date, count(*) AS all_c, "
+    "count(*) FILTER (WHERE location <> 'PP' AND visit <> '86') AS kept_c FROM lines GROUP BY 1)",
+    "c AS (SELECT 'mobile_van' AS feed, start_date, all_c AS charges FROM r "
+    "UNION ALL SELECT 'nuclear_medicine', start_date, kept_c FROM r "
+    "UNION ALL SELECT 'site_rm', start_date, all_c FROM r "
+    "UNION ALL SELECT 'site_qn', start_date, all_c FROM r)",
+    "v AS (SELECT feed, start_date, sum(volume) AS volume FROM batch "
+    "WHERE NOT coalesce(dept_id LIKE '%21008OR', false) GROUP BY 1, 2)",
+) + """SELECT coalesce(c.feed, v.feed) AS feed,
+       CASE WHEN c.feed IS NOT NULL THEN c.start_date ELSE v.start_date END AS start_date,
+       CAST(coalesce(c.charges, 0) AS BIGINT) AS charges, CAST(coalesce(v.volume, 0) AS BIGINT) AS volume,
+       CAST(coalesce(v.volume, 0) - coalesce(c.charges, 0) AS BIGINT) AS difference
+FROM c FULL OUTER JOIN v ON c.feed = v.feed AND c.start_date IS NOT DISTINCT FROM v.start_date
+WHERE coalesce(c.charges, 0) > 0 OR coalesce(v.volume, 0) > 0"""

@@ -46,7 +46,7 @@ QUERIES = {
         for name in (
             "device_daily_exams", "or_room_daily_exams", "top_codes_by_department",
             "setting_mix", "department_monthly_rollup", "month_over_month_change",
-            "late_volume_overlap", "feed_reconciliation",
+            "late_volume_overlap", "feed_reconciliation", "feed_daily_reconciliation",
         )
     },
 }
