@@ -58,3 +58,26 @@ def test_operating_room_stream(spark, sf001, work_dir):
     got = spark_bag(current_volumes(spark, changes))
     want = spark_bag(feeds.upload_rows(feeds.operating_room_volumes(t.or_diagnostic)))
     assert got == want
+
+
+def test_csv_extract_files_stream_like_the_batch_reader(spark, work_dir):
+    from chargevol.layouts import CHARGE_COLUMNS
+    from chargevol.sources.extracts import read_charge_extract
+
+    landing, table, cp = (os.path.join(work_dir, x) for x in ("landing", "table", "cp"))
+    os.makedirs(landing)
+    header = ",".join(CHARGE_COLUMNS)
+    # Made-up extract rows: padded codes, an empty field, the NA token, a quoted comma.
+    rows = [
+        ['"m1"', '"A, B"', '"a1"', '"2026-01-02"'] + ['"RM"', '"CT1"', '"I"', '"MAIN"', '"01"']
+        + ['" 00100 "', "", "NA", '"00200"'] + ['""'] * 4 + ['"26"', "", "NA", '"tc"'],
+        ['"m2"', '"C"', '"a2"', "NA"] + ['"QN"', '"MR1"', "NA", '"PP"', '"86"']
+        + ['"00300"'] + ['""'] * 7 + [""] * 4,
+    ]
+    for i, row in enumerate(rows):
+        with open(os.path.join(landing, f"part{i}.csv"), "w", newline="") as fh:
+            fh.write(header + "\n" + ",".join(row) + "\n")
+        start_charge_line_ingest(spark, landing, table, cp, source_format="csv").awaitTermination()
+    got = spark_bag(spark.read.parquet(table))
+    want = spark_bag(charge_lines(read_charge_extract(spark, landing)))
+    assert got == want and sum(got.values()) == 3
