@@ -28,17 +28,17 @@ from chargevol.plans.export import HEADER, NUMBERED, PLAIN, Layout, date_bounds,
 from chargevol.plans.history import publish_batch, read_history
 from chargevol.plans.presets import (
     BATCH_LABEL,
-    MOBILE_VAN,
+    DEFAULT_PRESETS,
     NUCLEAR_MEDICINE,
-    SITE_QN,
-    SITE_RM,
+    PrefixedFeed,
+    Presets,
 )
 from chargevol.plans import sql_fragments as sql
 from chargevol.session import stage
 from chargevol.sources.tables import Tables
 
 COMBO_KEYS = ("date", "org", "resource", "pat_type", "charge_code") + MODIFIER_COLUMNS
-FEEDS = (MOBILE_VAN.name, NUCLEAR_MEDICINE.name, SITE_RM.name, SITE_QN.name)
+FEEDS = DEFAULT_PRESETS.names
 
 
 @dataclass(frozen=True)
@@ -50,23 +50,34 @@ class UploadFile:
     named_by_range: bool
 
 
-UPLOAD_FILES = {
-    MOBILE_VAN.name: UploadFile(HEADER, "mobile_van_", True),
-    NUCLEAR_MEDICINE.name: UploadFile(NUMBERED, "nuclear_medicine_", True),
-    SITE_RM.name: UploadFile(PLAIN, "site_rm_", False),
-    SITE_QN.name: UploadFile(PLAIN, "site_qn_", False),
-}
+def upload_files(presets: Presets = DEFAULT_PRESETS) -> dict[str, UploadFile]:
+    """Layout and naming of each feed's upload file, by feed name.
 
+    The mobile-van and nuclear-medicine files are named by their date range,
+    the site files by the batch label.
+    """
+    return {
+        presets.mobile_van.name: UploadFile(HEADER, f"{presets.mobile_van.name}_", True),
+        presets.nuclear_medicine.name: UploadFile(
+            NUMBERED, f"{presets.nuclear_medicine.name}_", True
+        ),
+        presets.site_rm.name: UploadFile(PLAIN, f"{presets.site_rm.name}_", False),
+        presets.site_qn.name: UploadFile(PLAIN, f"{presets.site_qn.name}_", False),
+    }
+
+
+UPLOAD_FILES = upload_files()
 
-def charge_combos(lines: DataFrame) -> DataFrame:
+
+def charge_combos(lines: DataFrame, nuclear: PrefixedFeed = NUCLEAR_MEDICINE) -> DataFrame:
     """Charge lines counted per combination of the fields the feeds use.
 
     ``n`` is the number of charges of a combination; ``nm_kept`` tells
     whether the nuclear-medicine exclusions keep the row.
     """
     kept = F.coalesce(
-        (F.col("location") != NUCLEAR_MEDICINE.excluded_location)
-        & (F.col("visit") != NUCLEAR_MEDICINE.excluded_visit),
+        (F.col("location") != nuclear.excluded_location)
+        & (F.col("visit") != nuclear.excluded_visit),
         F.lit(False),
     )
     return lines.groupBy(*COMBO_KEYS, kept.alias("nm_kept")).agg(
@@ -74,18 +85,21 @@ def charge_combos(lines: DataFrame) -> DataFrame:
     )
 
 
-def staged_combos(t: Tables) -> DataFrame:
+def staged_combos(t: Tables, nuclear: PrefixedFeed = NUCLEAR_MEDICINE) -> DataFrame:
     """The extract's charge combinations, computed once and staged.
 
     The staged table is read by every feed instead of the extract, so the
     extract is scanned and unpivoted once per batch, and a lost executor
     costs a re-read of the small staged table, not of the extract.
     """
-    return stage(charge_combos(charge_lines(t.charge_detail)), "charge-combos")
+    return stage(charge_combos(charge_lines(t.charge_detail), nuclear), "charge-combos")
 
 
 def feed_rows(
-    t: Tables, feeds_to_run: tuple[str, ...] = FEEDS, combos: DataFrame | None = None
+    t: Tables,
+    feeds_to_run: tuple[str, ...] = FEEDS,
+    combos: DataFrame | None = None,
+    presets: Presets = DEFAULT_PRESETS,
 ) -> DataFrame:
     """Upload rows (with ordering columns) of the given feeds, tagged by feed.
 
@@ -93,31 +107,38 @@ def feed_rows(
     combinations shared by all of them; a single feed counts its lines
     directly.  Only the inputs of the requested feeds are read.
     """
-    unknown = set(feeds_to_run) - set(FEEDS)
+    p = presets
+    unknown = set(feeds_to_run) - set(p.names)
     if unknown:
         raise ValueError(f"unknown feeds: {sorted(unknown)}")
     if combos is None and len(feeds_to_run) > 1:
-        combos = staged_combos(t)
+        combos = staged_combos(t, p.nuclear_medicine)
     if combos is not None:
         lines = combos
         kept = lines.where("nm_kept")
     else:
         lines = charge_lines(t.charge_detail)
-        kept = feeds.nuclear_lines(lines)
+        kept = feeds.nuclear_lines(lines, p.nuclear_medicine)
     builders = {
-        MOBILE_VAN.name: lambda: feeds.direct_volumes(lines),
-        NUCLEAR_MEDICINE.name: lambda: feeds.prefixed_volumes(kept, t.cdm_prefixed),
-        SITE_RM.name: lambda: feeds.modality_volumes(
+        p.mobile_van.name: lambda: feeds.direct_volumes(lines, p.mobile_van),
+        p.nuclear_medicine.name: lambda: feeds.prefixed_volumes(
+            kept, t.cdm_prefixed, p.nuclear_medicine
+        ),
+        p.site_rm.name: lambda: feeds.modality_volumes(
             feeds.modality_enriched(lines, t.modality_map, t.pat_map, t.report_map_modality),
             t.or_diagnostic,
+            p.site_rm,
         ),
-        SITE_QN.name: lambda: feeds.cdm_volumes(
-            feeds.cdm_enriched(lines, t.cdm_master, t.pat_map, t.dept_map, t.report_map_cdm),
+        p.site_qn.name: lambda: feeds.cdm_volumes(
+            feeds.cdm_enriched(
+                lines, t.cdm_master, t.pat_map, t.dept_map, t.report_map_cdm, p.site_qn
+            ),
             t.or_diagnostic,
+            p.site_qn,
         ),
     }
     out = None
-    for name in FEEDS:
+    for name in p.names:
         if name in feeds_to_run:
             rows = builders[name]().withColumn("feed", F.lit(name))
             out = rows if out is None else out.unionByName(rows)
@@ -156,17 +177,19 @@ def publish_feed(
     upload_dir: str,
     batch_label: str,
     mode: str = "replace",
+    spec: UploadFile | None = None,
+    line_sep: str = "\n",
 ) -> str:
     """Publish one feed's staged rows: history first, then the upload file."""
     publish_batch(rows, history_path, feed, batch_label, mode)
-    spec = UPLOAD_FILES[feed]
+    spec = spec or UPLOAD_FILES[feed]
     if spec.named_by_range:
         bounds = date_bounds(rows).first()
         label = bounds["range_label"] or "undated"
     else:
         label = batch_label
     target = f"{upload_dir.rstrip('/')}/{spec.prefix}{label}.csv"
-    write_lines_file(upload_lines(rows, spec.layout), target)
+    write_lines_file(upload_lines(rows, spec.layout), target, line_sep)
     return target
 
 
@@ -175,8 +198,10 @@ def run_batch(
     history_path: str,
     upload_dir: str,
     batch_label: str = BATCH_LABEL,
-    feeds_to_run: tuple[str, ...] = FEEDS,
+    feeds_to_run: tuple[str, ...] | None = None,
     mode: str = "replace",
+    presets: Presets = DEFAULT_PRESETS,
+    line_sep: str = "\n",
 ) -> BatchResult:
     """Compute, stage, publish and export the batch for the given feeds.
 
@@ -184,16 +209,19 @@ def run_batch(
     (for instance an extract whose header has the wrong width) fails the job
     with the history untouched.  Publishing replaces each feed's
     ``(feed, batch_label)`` partition by default, so rerunning after a stop
-    leaves every batch exactly once.
+    leaves every batch exactly once.  ``presets`` carries every feed's
+    settings; ``line_sep`` ends the upload files' lines (e.g. "\\r\\n").
     """
-    staged = stage_rows(feed_rows(t, feeds_to_run))
+    feeds_to_run = presets.names if feeds_to_run is None else feeds_to_run
+    specs = upload_files(presets)
+    staged = stage_rows(feed_rows(t, feeds_to_run, presets=presets))
     result = BatchResult(
         rows=staged.select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
     )
     for feed in feeds_to_run:
         rows = staged.where(F.col("feed") == feed).drop("feed")
         result.upload_files[feed] = publish_feed(
-            rows, feed, history_path, upload_dir, batch_label, mode
+            rows, feed, history_path, upload_dir, batch_label, mode, specs[feed], line_sep
         )
     return result
 

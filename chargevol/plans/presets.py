@@ -81,5 +81,22 @@ SITE_RM = ModalityFeed()
 SITE_QN = CdmFeed()
 OPERATING_ROOMS = (SITE_RM.operating_room, SITE_QN.operating_room)
 
+
+@dataclass(frozen=True)
+class Presets:
+    """The settings of all four feeds of a batch; each feed's name is its history key."""
+
+    mobile_van: DirectFeed = MOBILE_VAN
+    nuclear_medicine: PrefixedFeed = NUCLEAR_MEDICINE
+    site_rm: ModalityFeed = SITE_RM
+    site_qn: CdmFeed = SITE_QN
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return (self.mobile_van.name, self.nuclear_medicine.name, self.site_rm.name, self.site_qn.name)
+
+
+DEFAULT_PRESETS = Presets()
+
 # Label of the monthly batch the extract belongs to.
 BATCH_LABEL = "JAN2026"
