@@ -67,3 +67,15 @@ HISTORY_SCHEMA = T.StructType(
 CHARGE_SCHEMA = text_schema(CHARGE_COLUMNS)
 OR_SCHEMA = text_schema(OR_COLUMNS)
 CDM_CSV_SCHEMA = text_schema(CDM_CSV_COLUMNS)
+
+CDM_MASTER_SCHEMA = text_schema(CDM_MASTER_COLUMNS)
+
+# Declared schemas of the stored input tables, by table name.
+TABLE_SCHEMAS = {
+    "charge_detail": CHARGE_SCHEMA,
+    "or_diagnostic": OR_SCHEMA,
+    "cdm_prefixed": CDM_CSV_SCHEMA,
+    "cdm_master": CDM_MASTER_SCHEMA,
+    **{name: text_schema(columns) for name, columns in MAPPING_TABLES.items()},
+    "volume_history": HISTORY_SCHEMA,
+}

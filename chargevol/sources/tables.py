@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chargevol.functions.text import blank_to_null
+from chargevol.layouts import TABLE_SCHEMAS
 
 WORKBOOK_TABLES = (
     "cdm_master", "modality_map", "pat_map", "dept_map", "report_map_modality", "report_map_cdm",
@@ -35,8 +36,10 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def stored(self, name: str) -> DataFrame:
-        """A table exactly as stored."""
-        return self.spark.read.parquet(self.path(name))
+        """A table exactly as stored, read with its declared schema when known."""
+        schema = TABLE_SCHEMAS.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """A table as its reader gives it: workbook tables trimmed, blank as null."""
