@@ -42,3 +42,16 @@ def test_natural_lookup_joins_on_shared_names(spark):
     lookup = spark.createDataFrame([("a", "x", 1), ("b", None, 2)], "k string, j string, v int")
     got = sorted((r.k, r.v) for r in natural_lookup(fact, lookup).collect())
     assert got == [("a", 1), ("b", 2)]
+
+
+def test_command_line_runs_a_batch_from_tables(spark, work_dir):
+    from chargevol.__main__ import main
+
+    tables = write_tables(spark, os.path.join(work_dir, "tables"))
+    history, uploads = os.path.join(work_dir, "history"), os.path.join(work_dir, "uploads")
+    files = main(
+        ["--tables", tables, "--history", history, "--uploads", uploads, "--label", "JAN2022"],
+        spark,
+    )
+    assert sorted(files) == sorted(DEFAULT_PRESETS.names)
+    assert read_history(spark, history, batch_label="JAN2022").count() == 8 + 4 + 8 + 6
