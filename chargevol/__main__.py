@@ -38,6 +38,10 @@ def parse_args(argv):
     parser.add_argument("--feeds", nargs="+", default=list(DEFAULT_PRESETS.names))
     parser.add_argument("--mode", choices=("replace", "append"), default="replace")
     parser.add_argument("--crlf", action="store_true", help="end upload lines with CR LF")
+    parser.add_argument(
+        "--split-csv", action="store_true",
+        help="extract values hold no line breaks: split large CSV files across tasks",
+    )
     args = parser.parse_args(argv)
     if not args.tables and not args.charges:
         parser.error("give --tables or the input files (at least --charges)")
@@ -58,6 +62,7 @@ def main(argv=None, spark: SparkSession | None = None) -> dict[str, str]:
                 cdm_csv=args.cdm_csv,
                 cdm_workbooks=args.cdm_workbooks,
                 mapping_workbooks=args.mapping_workbooks,
+                multi_line=not args.split_csv,
             ),
         )
     result = run_batch(

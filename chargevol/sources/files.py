@@ -28,6 +28,8 @@ class BatchFiles:
     ``cdm_csv`` the prefixed charge master CSV; ``cdm_workbooks`` a folder of
     charge-master workbooks; ``mapping_workbooks`` a folder holding one
     workbook per mapping table, named after it (``pat_map.xlsx`` ...).
+    ``multi_line`` parses each CSV file whole so quoted values may hold line
+    breaks; set it to False for extracts without them, so large files split.
     """
 
     charge_extract: str | tuple[str, ...]
@@ -35,6 +37,7 @@ class BatchFiles:
     cdm_csv: str | tuple[str, ...] | None = None
     cdm_workbooks: str | None = None
     mapping_workbooks: str | None = None
+    multi_line: bool = True
 
 
 class FileTables:
@@ -56,15 +59,18 @@ class FileTables:
 
     @cached_property
     def charge_detail(self) -> DataFrame:
-        return read_charge_extract(self.spark, self._need(self.files.charge_extract, "charge extract"))
+        path = self._need(self.files.charge_extract, "charge extract")
+        return read_charge_extract(self.spark, path, multi_line=self.files.multi_line)
 
     @cached_property
     def or_diagnostic(self) -> DataFrame:
-        return read_or_extract(self.spark, self._need(self.files.or_extract, "OR extract"))
+        path = self._need(self.files.or_extract, "OR extract")
+        return read_or_extract(self.spark, path, multi_line=self.files.multi_line)
 
     @cached_property
     def cdm_prefixed(self) -> DataFrame:
-        return read_cdm_csv(self.spark, self._need(self.files.cdm_csv, "prefixed charge master"))
+        path = self._need(self.files.cdm_csv, "prefixed charge master")
+        return read_cdm_csv(self.spark, path, multi_line=self.files.multi_line)
 
     @cached_property
     def cdm_master(self) -> DataFrame:

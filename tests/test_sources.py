@@ -111,3 +111,15 @@ def test_blank_rows_inside_data_stay_and_trailing_ones_go(spark, work_dir):
     assert sorted((tuple(r) for r in rows), key=str) == sorted(
         [("pat_map", "I", "IP"), ("pat_map", None, None), ("pat_map", "O", "OP")], key=str
     )
+
+
+def test_split_mode_reads_files_without_line_breaks(spark, work_dir):
+    from chargevol.sources.files import BatchFiles, FileTables
+
+    header = ",".join(CHARGE_COLUMNS)
+    rows = "\n".join(",".join([f'"{i:04d}"'] * 21) for i in range(500))
+    write(os.path.join(work_dir, "big.csv"), f"{header}\n{rows}\n")
+    whole = FileTables(spark, BatchFiles(charge_extract=work_dir)).charge_detail
+    split = FileTables(spark, BatchFiles(charge_extract=work_dir, multi_line=False)).charge_detail
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+    assert split.count() == 500
