@@ -14,6 +14,25 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\r\n"
 
 
+# The same set as a SQL expression, independent of string-literal escaping settings.
+WHITESPACE_SQL = "concat(' ', char(9), char(13), char(10))"
+
+
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def trim_sql(name: str) -> str:
+    """SQL text of :func:`trim_ws` over a column, for whole-row projections."""
+    return f"btrim({quote_name(name)}, {WHITESPACE_SQL})"
+
+
+def blank_to_null_sql(name: str) -> str:
+    """SQL text of :func:`blank_to_null` over a column."""
+    return f"nullif({trim_sql(name)}, '')"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing space, tab, CR and LF; null stays null."""
     return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE))

@@ -12,16 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargevol.functions.text import trim_ws
+from chargevol.functions.text import quote_name, trim_sql
 from chargevol.layouts import CHARGE_COLUMNS, MODIFIER_COLUMNS, SHARED_COLUMNS, SLOT_COLUMNS
 
 LINE_COLUMNS = SHARED_COLUMNS + ("slot", "charge_code") + MODIFIER_COLUMNS
 
 
 def trim_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Trim outer space, tab, CR and LF from the given columns (default: all)."""
-    targets = set(df.columns if columns is None else columns)
-    return df.select(*[trim_ws(c).alias(c) if c in targets else F.col(c) for c in df.columns])
+    """Trim outer space, tab, CR and LF from the given columns (default: all).
+
+    The projection is stated as one SQL select list, so building it costs one
+    parse however wide the row is.
+    """
+    names = df.columns
+    targets = set(names if columns is None else columns)
+    return df.selectExpr(
+        *[f"{trim_sql(c)} AS {quote_name(c)}" if c in targets else quote_name(c) for c in names]
+    )
 
 
 def trimmed_extract(extract: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargevol.functions.text import blank_to_null
+from chargevol.functions.text import blank_to_null_sql, quote_name
 from chargevol.layouts import TABLE_SCHEMAS
 
 WORKBOOK_TABLES = (
@@ -22,7 +22,7 @@ WORKBOOK_TABLES = (
 
 def workbook_cells(df: DataFrame) -> DataFrame:
     """Every cell trimmed of outer white space, a blank cell as null."""
-    return df.select(*[blank_to_null(c).alias(c) for c in df.columns])
+    return df.selectExpr(*[f"{blank_to_null_sql(c)} AS {quote_name(c)}" for c in df.columns])
 
 
 class Tables:
