@@ -59,3 +59,10 @@ def test_reading_one_feed_prunes_partitions(spark, work_dir):
     publish_batch(batch(spark, [ROW]), path, "site_qn", "JAN2026")
     plan = read_history(spark, path, "site_qn")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "site_qn" in plan
+
+
+def test_reading_an_absent_feed_is_empty(spark, work_dir):
+    path = os.path.join(work_dir, "history")
+    publish_batch(batch(spark, [ROW]), path, "site_qn", "JAN2026")
+    assert read_history(spark, path, feed="site_rm").count() == 0
+    assert read_history(spark, path, feed="site_rm").columns == [f.name for f in HISTORY_SCHEMA.fields]
