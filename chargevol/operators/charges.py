@@ -44,11 +44,14 @@ def unpivot_charges(trimmed: DataFrame, slots: Sequence[str] = SLOT_COLUMNS) ->
     value is neither null nor "".  A code in two slots counts twice.
     """
     ids = [c for c in trimmed.columns if c not in slots]
-    numbered = trimmed.select(
-        *ids, *[F.col(s).alias(str(i)) for i, s in enumerate(slots, start=1)]
+    numbered = trimmed.selectExpr(
+        *[quote_name(c) for c in ids],
+        *[f"{quote_name(s)} AS `{i}`" for i, s in enumerate(slots, start=1)],
     )
     long = numbered.unpivot(ids, [str(i) for i in range(1, len(slots) + 1)], "slot", "charge_code")
-    return long.where(F.col("charge_code") != "").withColumn("slot", F.col("slot").cast("int"))
+    return long.where("charge_code <> ''").selectExpr(
+        *[quote_name(c) for c in ids], "CAST(slot AS INT) AS slot", "charge_code"
+    )
 
 
 def charge_lines(extract: DataFrame) -> DataFrame:
