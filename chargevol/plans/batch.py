@@ -25,7 +25,7 @@ from chargevol.layouts import MODIFIER_COLUMNS, UPLOAD_COLUMNS
 from chargevol.operators.charges import charge_lines
 from chargevol.plans import feeds
 from chargevol.plans.export import HEADER, NUMBERED, PLAIN, Layout, date_bounds, upload_lines, write_lines_file
-from chargevol.plans.history import publish_batch, read_history
+from chargevol.plans.history import publish_batch
 from chargevol.plans.presets import (
     BATCH_LABEL,
     DEFAULT_PRESETS,
@@ -230,12 +230,3 @@ def publish_charge_lines(extract: DataFrame, path: str, mode: str = "append") ->
     """Write the long charge table of an extract and return it as stored."""
     charge_lines(extract).write.mode(mode).parquet(path)
     return extract.sparkSession.read.parquet(path)
-
-
-def published_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The whole history after a run, read back from storage."""
-    return read_history(spark, history_path)
-
-
-# Reference SQL for the batch's upload rows, stated independently of the plans.
-MONTHLY_BATCH_ALL_FEEDS_SQL = sql.batch_ctes() + "SELECT * FROM batch"
