@@ -45,11 +45,16 @@ def read_text_csv(
         spark.read.schema(text_schema(expected))
         .option("header", True)
         .option("enforceSchema", False)
+        # Columns a query leaves out would otherwise escape the header and width checks.
+        .option("columnPruning", False)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", mode)
     )
+    if not multi_line:
+        # A lone CR belongs to a value; only LF ends a line.
+        reader = reader.option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)

@@ -56,7 +56,9 @@ def _unescape(text: str) -> str:
 
 
 def _text_of(node) -> str:
-    return _unescape("".join(t.text or "" for t in node.iter(f"{_MAIN}t")))
+    """The node's text: its own and its rich-text runs', without phonetic guides (``rPh``)."""
+    parts = node.findall(f"{_MAIN}t") + node.findall(f"{_MAIN}r/{_MAIN}t")
+    return _unescape("".join(t.text or "" for t in parts))
 
 
 def _number_text(raw: str) -> str:

@@ -58,6 +58,8 @@ def extract_stream(
             .option("multiLine", True)
             .option("escape", '"')
             .option("enforceSchema", False)
+            .option("columnPruning", False)
+            .option("mode", "FAILFAST")
             .csv(folder)
         )
         return raw.select(*[csv_token(c).alias(c) for c in columns])

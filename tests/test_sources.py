@@ -123,3 +123,28 @@ def test_split_mode_reads_files_without_line_breaks(spark, work_dir):
     split = FileTables(spark, BatchFiles(charge_extract=work_dir, multi_line=False)).charge_detail
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
     assert split.count() == 500
+
+
+def _charge_csv(path, header, value):
+    path.write_bytes((",".join(header) + "\n" + ",".join([f'"{value}"'] * len(header)) + "\n").encode())
+    return str(path)
+
+
+@pytest.mark.parametrize("change", ["wide", "narrow", "swapped"])
+def test_split_reading_checks_the_header_of_pruned_reads(spark, tmp_path, change):
+    header = list(CHARGE_COLUMNS)
+    if change == "wide":
+        header.append("extra")
+    elif change == "narrow":
+        header.pop()
+    else:
+        header[9], header[10] = header[10], header[9]
+    extract = read_charge_extract(spark, _charge_csv(tmp_path / "x.csv", header, "1"), multi_line=False)
+    with pytest.raises(Exception):
+        extract.groupBy("charge_1").count().collect()
+
+
+def test_split_reading_keeps_a_carriage_return_in_quotes(spark, tmp_path):
+    path = _charge_csv(tmp_path / "x.csv", CHARGE_COLUMNS, "100\r")
+    rows = read_charge_extract(spark, path, multi_line=False).select("charge_1").collect()
+    assert [r.charge_1 for r in rows] == ["100\r"]
