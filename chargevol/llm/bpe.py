@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
 
 from chargevol.llm import tokens
 from chargevol.llm.tables import table, texts
@@ -44,11 +43,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def pieces_by_id(definition: str) -> pa.Array:
     """The bytes of each token id of a byte-level vocabulary; ids without a token have none."""
     parsed = json.loads(definition)
-    # The printable stand-in of each byte, as byte-level vocabularies write them.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    assert set(byte_of) == set(pre_tokenizers.ByteLevel.alphabet())
+    byte_of = {character: byte for byte, character in enumerate(tokens.byte_characters())}
     pieces = {i: bytes(byte_of[c] for c in token) for token, i in parsed["model"]["vocab"].items()}
     pieces |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
     return pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.large_binary())

@@ -9,6 +9,7 @@ are kept between batches in a table of bounded size.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,19 @@ from tokenizers import Tokenizer
 TAIL_MARKS = ".,;:!?*%$&#|)"
 
 # Known words a task keeps, about 200 bytes each; a full table starts anew.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 500_000
 
 # White space in any tokenizer's sense. A single space between two other characters starts a piece.
 _SPACE = r"\s\x0b\x1c-\x1f\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+
+
 def words_with_space(text: str | Column) -> Column:
     """The text cut before each single space, which stays with the word after it.
 
@@ -44,7 +52,8 @@ class WordTable:
     """Ids of words, each encoded once while it stays in the table.
 
     ``definition`` is the JSON text of a ``tokenizers`` file.  Encodes the same
-    ids as that library; plain ASCII words go straight to its BPE model.
+    ids as that library; words of Latin letters go straight to its BPE model, which
+    must be a byte-level one.
     """
 
     def __init__(self, definition: str, room: int = KNOWN_WORDS):
@@ -55,42 +64,46 @@ class WordTable:
         self.known: dict[str, bytes] = {}
         shown = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" a"))
         self.lead = shown[:-1]
+        self.shown = dict(enumerate(byte_characters()))
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
 
     def _plain(self, word: str) -> bytes:
-        """Ids of ASCII letters after at most one space."""
+        """Ids of Latin letters after at most one space."""
+        letters = word[1:] if word[0] == " " else word
+        lead = self.lead if letters is not word else ""
         if self.lower:
-            word = word.lower()
-        if word[0] == " ":
-            word = self.lead + word[1:]
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        known, rest, tailed = self.known, [], []
-        for word in words:
-            core = word.rstrip(TAIL_MARKS)
-            letters = core[1:] if core[:1] == " " else core
-            if letters.isascii() and letters.isalpha():
-                if core not in known:
-                    known[core] = self._plain(core)
-                if core is not word and core != word:
-                    tailed.append((word, core, word[len(core):]))
-            else:
-                rest.append(word)
-        tails = {tail for _, _, tail in tailed if tail not in known}
-        rest = list(tails.union(rest))
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, core, tail in tailed:
-            known[word] = known[core] + known[tail]
+            letters = letters.lower()
+        word = lead + (letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.shown))
+        ids = [t.id for t in self.tokenizer.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word."""
         if len(self.known) > self.room:
             self.known = {}
-        self._learn([w for w in words if w not in self.known])
-        return [self.known[w] for w in words]
+        known, rest, marked = self.known, set(), {}
+        for word in words:
+            if word in known:
+                continue
+            core = word.rstrip(TAIL_MARKS)
+            letters = core[1:] if core[:1] == " " else core
+            if not (letters.isalpha() and (letters.isascii() or max(letters) < "\u0100")):
+                rest.add(word)
+                continue
+            if core not in known:
+                known[core] = self._plain(core)
+            if len(core) < len(word):
+                tail = word[len(core):]
+                marked[word] = core, tail
+                if tail not in known:
+                    rest.add(tail)
+        others = list(rest)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        # Words with marks are put together anew each time; only their parts are kept.
+        whole = {word: known[core] + known[tail] for word, (core, tail) in marked.items()}
+        return [whole[w] if w in whole else known[w] for w in words]
 
 
 def ids_by_position(words: pa.ListArray, known: WordTable) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +120,7 @@ def ids_by_position(words: pa.ListArray, known: WordTable) -> tuple[np.ndarray,
     return ids, starts[ends.astype("int64")]
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 400) -> Iterator[pa.RecordBatch]:
     """Batches of at most ``rows`` rows, so that a task holds few documents at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
