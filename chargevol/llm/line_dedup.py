@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.llm.tables import row_key, stage, table, texts
+from chargevol.operators.lookups import bounded_broadcast
 
 MIN_DOCUMENTS = 10
 
@@ -29,6 +30,9 @@ SHARD_LINES = 65_536
 # Filters are shipped to the executors up to this size together. Beyond it, every line goes to the exact table.
 FILTER_BYTES_LIMIT = 128 << 20
 
+# Most documents with common lines whose line numbers are shipped to every executor.
+DROPPED_ROW_LIMIT = 500_000
+
 # Parts into which the documents of one common line are dealt for the look-up.
 LOOKUP_PARTS = 16
 
@@ -219,7 +223,9 @@ def drop_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     that share a ``doc_id`` are judged row by row.
     """
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).drop("n_lines", "n_dropped")
-    lines = docs.select(row_key().alias("row_key"), F.posexplode(_line_keys()).alias("line", "key"))
+    # The key comes first, or each line's row would carry the whole text to compute it from.
+    keyed = docs.select(row_key().alias("row_key"), _line_keys().alias("keys"))
+    lines = keyed.select("row_key", F.posexplode("keys").alias("line", "key"))
     lines = lines.where(F.col("key").isNotNull()).where(_may_be_common(docs.sparkSession, index))
     # One line may be in most documents: its rows are dealt over several parts, each with a copy of its count.
     lines = lines.withColumn("part", F.pmod(F.xxhash64("row_key"), F.lit(LOOKUP_PARTS)).cast("int"))
@@ -228,21 +234,21 @@ def drop_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     )
     dropped = lines.join(common, ["key", "part"]).groupBy("row_key").agg(F.collect_set("line").alias("dropped_lines"))
 
-    @F.pandas_udf("string")
-    def without(text: pd.Series, dropped_lines: pd.Series) -> pd.Series:
-        kept = []
-        for whole, out in zip(text, dropped_lines):
-            if out is not None and len(out):
-                gone = set(out)
-                whole = "\n".join(x for i, x in enumerate(whole.split("\n")) if i not in gone)
-            kept.append(whole)
-        return pd.Series(kept, dtype=object)
+    # Without a shuffle of all texts, as long as the documents with common lines are few enough.
+    dropped = bounded_broadcast(stage(dropped, "dropped-lines"), DROPPED_ROW_LIMIT)
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
+        return F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n")
 
+    # The text is split once, as the only element that the outer function sees.
+    cleaned = F.element_at(F.transform(F.array(F.split("text", "\n")), rest), 1)
+    some = F.col("dropped_lines").isNotNull()
     joined = docs.withColumn("row_key", row_key()).join(dropped, "row_key", "left")
     return joined.select(
-        *[without("text", "dropped_lines").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+        *[F.when(some, cleaned).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
-        F.when(F.col("dropped_lines").isNull(), 0).otherwise(F.size("dropped_lines")).cast("long").alias("n_dropped"),
+        F.when(some, F.size("dropped_lines")).otherwise(0).cast("long").alias("n_dropped"),
     )
 
 
