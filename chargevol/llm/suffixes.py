@@ -19,6 +19,7 @@ Suffix arrays find such strings, in shards small enough for one task:
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from chargevol.llm.shingles import mixed, numbered
 from chargevol.llm.tables import row_key, stage, table, texts
+from chargevol.operators.lookups import bounded_broadcast
 
 LENGTH = 200
 
@@ -47,6 +49,10 @@ FILTER_SLICE = 1 << 20
 
 LOOKUP_PARTS = 16
 
+# Most shards whose numbers of parts, and most documents whose stretches, are shipped to every executor.
+SHARDS_SHIPPED = 1_000_000
+STRETCHES_ROW_LIMIT = 500_000
+
 
 # --- windows --------------------------------------------------------------------------
 
@@ -253,7 +259,7 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     parts = [own.reset_index(drop=True) for _, own in rows.groupby("part")]
     if rows["one"].iloc[0] == rows["two"].iloc[0]:
         shard = Shard(parts[0])
-        return _stretches(parts[0], shard, shard.repeated())
+        return _stretches(parts[0], shard, shard.repeated() | (parts[0]["n"].to_numpy() > 1)[shard.window])
     if len(parts) < 2:
         return pd.DataFrame({"digest": [], "low": [], "high": []})
     left, right = Shard(parts[0]), Shard(parts[1])
@@ -263,52 +269,78 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
 # --- the operator ---------------------------------------------------------------------
 
 
+def _window_rows(keys: pd.Series, places: list[tuple], held: dict[bytes, tuple], count: Counter) -> pd.DataFrame:
+    """What a task reports of a batch of texts.
+
+    A window found once has one row with its place and bytes.  One found several times is
+    repeated for certain: its bytes go on once, with their count and no place, and the text it
+    covers is told as stretches.
+    """
+    rows = [(None, None, None, d, held[d][0], held[d][1], n, held[d][2]) for d, n in count.items() if n > 1]
+    stretches: list[list[int]] = []
+    for number, at, starts, digest in places:
+        if count[digest] == 1:
+            rows.append((keys.iloc[number], at, None, digest, held[digest][0], starts, 1, held[digest][2]))
+        elif stretches and stretches[-1][0] == number and at <= stretches[-1][2]:
+            stretches[-1][2] = at + starts + LENGTH - 1
+        else:
+            stretches.append([number, at, at + starts + LENGTH - 1])
+    rows += [(keys.iloc[number], at, end, None, None, None, None, None) for number, at, end in stretches]
+    columns = ["row_key", "at", "end", "digest", "anchor", "starts", "n", "bytes"]
+    integers = {c: "Int64" for c in ("at", "end", "anchor", "starts", "n")}
+    return pd.DataFrame(rows, columns=columns, dtype=object).astype(integers)
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``row_key`` and ``stretches`` (``start, end``, in bytes) that hold a string found elsewhere."""
     power, slices = _filter_bits(stage(_repeated_anchors(docs), "repeated-anchors"))
-    held = docs.sparkSession.sparkContext.broadcast(slices)
+    filter_ = docs.sparkSession.sparkContext.broadcast(slices)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.zeros((1 << power) // 8, "uint8")
-        for number, data in held.value.items():
+        for number, data in filter_.value.items():
             bits[number * FILTER_SLICE // 8:][: len(data)] = np.frombuffer(data, "uint8")
         for frame in frames:
-            rows = []
+            places, held_once, count = [], {}, Counter()
             for number, start, data in _pieces(frame["text"]):
-                anchors, first, count = windows(data)
+                anchors, first, sizes = windows(data)
                 place = (anchors >> np.uint64(64 - power)).astype("int64")
                 may = np.flatnonzero(bits[place >> 3] >> (7 - (place & 7)).astype("uint8") & 1)
-                key, whole = frame["row_key"].iloc[number], data.tobytes()
-                for anchor, a, n in zip(anchors[may].view("int64").tolist(), first[may].tolist(), count[may].tolist()):
+                whole = data.tobytes()
+                for anchor, a, n in zip(anchors[may].view("int64").tolist(), first[may].tolist(), sizes[may].tolist()):
                     own = whole[a:a + n + LENGTH - 1]
-                    rows.append((key, start + a, n, anchor, hashlib.blake2b(own, digest_size=16).digest(), own))
-            yield pd.DataFrame(rows, columns=["row_key", "at", "starts", "anchor", "digest", "bytes"])
+                    digest = hashlib.blake2b(own, digest_size=16).digest()
+                    count[digest] += 1
+                    held_once.setdefault(digest, (anchor, n, own))
+                    places.append((number, start + a, n, digest))
+            yield _window_rows(frame["row_key"], places, held_once, count)
 
-    schema = "row_key string, at long, starts long, anchor long, digest binary, bytes binary"
+    schema = "row_key string, at long, end long, digest binary, anchor long, starts long, n long, bytes binary"
     found = stage(docs.select(row_key().alias("row_key"), "text").mapInPandas(cut, schema), "windows")
-    distinct = found.groupBy("digest").agg(
-        F.count("*").alias("n"), F.first("anchor").alias("anchor"), F.first("starts").alias("starts"), F.first("bytes").alias("bytes")
-    )
-    distinct = stage(distinct, "distinct-windows")
+    held = found.where("bytes IS NOT NULL")
 
-    size = distinct.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    size = held.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shards = -(-size // (SHARD_BYTES // 2)) or 1
-    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    parts = sharded.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("bytes")) / SHARD_BYTES).cast("int").alias("parts"))
-    dealt = sharded.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int"))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
+    distinct = held.groupBy("digest").agg(
+        F.sum("n").alias("n"), F.first("anchor").alias("anchor"), F.first("starts").alias("starts"), F.first("bytes").alias("bytes")
+    )
+    parts = held.groupBy(shard).agg(F.ceil(F.sum(F.octet_length("bytes")) / SHARD_BYTES).cast("int").alias("parts"))
+    dealt = distinct.select("*", shard).join(F.broadcast(parts) if shards <= SHARDS_SHIPPED else parts, "shard")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "shard", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "digest", "starts", "bytes"
+        "shard", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "digest", "starts", "n", "bytes"
     )
     covered = dealt.groupBy("shard", "one", "two").applyInPandas(_compare, "digest binary, low long, high long")
-    covered = stage(
-        covered.unionByName(distinct.where("n > 1").select("digest", F.lit(0).alias("low"), (F.col("starts") - 1).alias("high"))),
-        "covered-windows",
-    )
+    covered = stage(covered, "covered-windows")
     # One window may be in most documents: its places are dealt over several parts.
     covered = covered.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_PARTS - 1))))
-    places = found.select("row_key", "at", "digest", F.pmod(F.xxhash64("row_key"), F.lit(LOOKUP_PARTS)).cast("int").alias("deal"))
+    single = found.where("row_key IS NOT NULL AND digest IS NOT NULL")
+    places = single.select("row_key", "at", "digest", F.pmod(F.xxhash64("row_key"), F.lit(LOOKUP_PARTS)).cast("int").alias("deal"))
     stretch = F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high") + LENGTH).alias("end"))
-    return places.join(covered, ["digest", "deal"]).groupBy("row_key").agg(F.collect_list(stretch).alias("stretches"))
+    known = found.where("end IS NOT NULL").select("row_key", F.struct(F.col("at").alias("start"), "end").alias("stretch"))
+    found = places.join(covered, ["digest", "deal"]).select("row_key", stretch.alias("stretch")).unionByName(known)
+    return stage(found.groupBy("row_key").agg(F.collect_list("stretch").alias("stretches")), "repeated-stretches")
 
 
 def _kept_ranges(stretches, size: int) -> tuple[list[tuple[int, int]], int]:
@@ -343,7 +375,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, kept, len(data), len(data) - len(kept), runs))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.withColumn("row_key", row_key()).join(repeated_stretches(docs), "row_key", "left")
+    joined = docs.withColumn("row_key", row_key()).join(
+        bounded_broadcast(repeated_stretches(docs), STRETCHES_ROW_LIMIT), "row_key", "left"
+    )
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     return joined.select("doc_id", "text", "stretches").mapInPandas(remove, schema)
 
