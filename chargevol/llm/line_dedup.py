@@ -49,13 +49,14 @@ def line_key(line: Column) -> Column:
     return F.when(bare != "", F.md5(bare))
 
 
-def _line_keys() -> Column:
-    return F.transform(F.split("text", "\n"), line_key)
+def keyed_lines(docs: DataFrame) -> DataFrame:
+    """``row_key`` and the ``keys`` of all lines of every document."""
+    return texts(docs).select(row_key().alias("row_key"), F.transform(F.split("text", "\n"), line_key).alias("keys"))
 
 
-def count_documents(docs: DataFrame) -> DataFrame:
-    """``key`` and ``n_docs`` of every line of the documents; each row counts as one document."""
-    keys = texts(docs).select(F.explode(F.array_distinct(F.array_compact(_line_keys()))).alias("key"))
+def count_documents(keyed: DataFrame) -> DataFrame:
+    """``key`` and ``n_docs`` of every line in :func:`keyed_lines`; each row counts as one document."""
+    keys = keyed.select(F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
     return keys.groupBy("key").agg(F.count("*").alias("n_docs"))
 
 
@@ -163,16 +164,19 @@ def _filters(changes: DataFrame, filters: DataFrame | None, shards: int) -> Data
     return stage(grouped.applyInPandas(update, "shard int, filter binary"), "line-filters")
 
 
-def build_index(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> LineIndex:
-    """The index of a corpus.  Lines count as common in at least ``min_docs`` documents."""
-    counts = stage(count_documents(docs), "line-counts")
+def build_index(keyed: DataFrame, min_docs: int = MIN_DOCUMENTS) -> LineIndex:
+    """The index of a corpus's :func:`keyed_lines`.  Lines are common in at least ``min_docs`` documents."""
+    counts = stage(count_documents(keyed), "line-counts")
     common = counts.where(F.col("n_docs") >= min_docs).select("key", F.lit(True).alias("enters"))
     shards = -(-common.count() // SHARD_LINES) or 1
     return LineIndex(counts, _filters(common, None, shards), shards, min_docs)
 
 
 def update_index(index: LineIndex, added: DataFrame | None = None, removed: DataFrame | None = None) -> LineIndex:
-    """The index after documents were added or removed.  Removed ones must have been in it."""
+    """The index after the :func:`keyed_lines` of documents were added or removed.
+
+    Removed ones must have been in it.
+    """
     changes = []
     for docs, sign in ((added, 1), (removed, -1)):
         if docs is not None:
@@ -215,16 +219,16 @@ def _may_be_common(spark: SparkSession, index: LineIndex) -> Column:
     return reported(F.xxhash64("key"))
 
 
-def drop_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+def drop_common_lines(docs: DataFrame, keyed: DataFrame, index: LineIndex) -> DataFrame:
     """The documents without their common lines; all their columns are kept.
 
+    ``keyed`` holds the documents' :func:`keyed_lines`.
+
     Adds ``n_lines`` (before dropping) and ``n_dropped``, in place of any columns of
     those names.  A missing text is an empty one: a single line.  The lines of rows
     that share a ``doc_id`` are judged row by row.
     """
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).drop("n_lines", "n_dropped")
-    # The key comes first, or each line's row would carry the whole text to compute it from.
-    keyed = docs.select(row_key().alias("row_key"), _line_keys().alias("keys"))
     lines = keyed.select("row_key", F.posexplode("keys").alias("line", "key"))
     lines = lines.where(F.col("key").isNotNull()).where(_may_be_common(docs.sparkSession, index))
     # One line may be in most documents: its rows are dealt over several parts, each with a copy of its count.
@@ -254,7 +258,8 @@ def drop_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
 def dedup_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents without the lines that at least ``min_docs`` of them hold."""
-    return drop_common_lines(docs, build_index(docs, min_docs))
+    keyed = stage(keyed_lines(docs), "line-keys")
+    return drop_common_lines(docs, keyed, build_index(keyed, min_docs))
 
 
 def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
