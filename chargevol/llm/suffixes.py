@@ -91,7 +91,8 @@ def windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least = np.minimum(least[:starts], least[wanted - reach:][:starts])
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     place = (least[first] & np.uint64((1 << 24) - 1)).astype("int64")
-    return hashes[place], first, np.diff(np.r_[first, starts])
+    # Anchors are small hashes; mixing them again spreads them evenly over filter and shards.
+    return mixed(hashes[place]), first, np.diff(np.r_[first, starts])
 
 
 def _pieces(texts_: pd.Series) -> Iterator[tuple[int, int, np.ndarray]]:
