@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 INPUT_TABLES = (
-    "charge_detail", "or_diagnostic", "cdm_prefixed", "cdm_master", "modality_map", "pat_map",
+    "charge_detail", "charge_corrections", "or_diagnostic", "cdm_prefixed", "cdm_master", "modality_map", "pat_map",
     "dept_map", "report_map_modality", "report_map_cdm", "volume_history",
 )
 
