@@ -29,6 +29,7 @@ def parse_args(argv):
     parser.add_argument("--tables", help="folder of <name>.parquet input tables")
     parser.add_argument("--charges", help="charge extract CSV file or folder")
     parser.add_argument("--or-extract", help="operating-room extract CSV file or folder")
+    parser.add_argument("--monthly", help="folder of monthly extracts of both kinds, picked by --label")
     parser.add_argument("--cdm-csv", help="prefixed charge master CSV")
     parser.add_argument("--cdm-workbooks", help="folder of charge-master workbooks")
     parser.add_argument("--mapping-workbooks", help="folder with one workbook per mapping table")
@@ -36,6 +37,9 @@ def parse_args(argv):
     parser.add_argument("--uploads", required=True, help="folder for the upload files")
     parser.add_argument("--label", required=True, help="batch label, e.g. JAN2026")
     parser.add_argument("--feeds", nargs="+", default=list(DEFAULT_PRESETS.names))
+    parser.add_argument(
+        "--prefixes", nargs="+", default=[], metavar="FEED=PREFIX", help="how upload file names start"
+    )
     parser.add_argument("--mode", choices=("replace", "append"), default="replace")
     parser.add_argument("--crlf", action="store_true", help="end upload lines with CR LF")
     parser.add_argument(
@@ -43,8 +47,10 @@ def parse_args(argv):
         help="extract values hold no line breaks: split large CSV files across tasks",
     )
     args = parser.parse_args(argv)
-    if not args.tables and not args.charges:
-        parser.error("give --tables or the input files (at least --charges)")
+    if not (args.tables or args.charges or args.monthly):
+        parser.error("give --tables, --monthly or the input files (at least --charges)")
+    if any("=" not in p for p in args.prefixes):
+        parser.error("--prefixes takes FEED=PREFIX")
     return args
 
 
@@ -65,9 +71,12 @@ def main(argv=None, spark: SparkSession | None = None) -> dict[str, str]:
                 multi_line=not args.split_csv,
             ),
         )
+        if args.monthly:
+            tables = tables.for_period(args.monthly, args.label)
     result = run_batch(
         tables, args.history, args.uploads, args.label, tuple(args.feeds), args.mode,
         line_sep="\r\n" if args.crlf else "\n",
+        prefixes=dict(p.split("=", 1) for p in args.prefixes),
     )
     for feed, path in result.upload_files.items():
         print(f"{feed}\t{path}")

@@ -35,6 +35,8 @@ from chargevol.plans.presets import (
 )
 from chargevol.plans import sql_fragments as sql
 from chargevol.session import stage
+from chargevol.sources.extracts import complete_periods
+from chargevol.sources.files import FileTables
 from chargevol.sources.tables import Tables
 
 COMBO_KEYS = ("date", "org", "resource", "pat_type", "charge_code") + MODIFIER_COLUMNS
@@ -50,19 +52,24 @@ class UploadFile:
     named_by_range: bool
 
 
-def upload_files(presets: Presets = DEFAULT_PRESETS) -> dict[str, UploadFile]:
+def upload_files(
+    presets: Presets = DEFAULT_PRESETS, prefixes: dict[str, str] | None = None
+) -> dict[str, UploadFile]:
     """Layout and naming of each feed's upload file, by feed name.
 
     The mobile-van and nuclear-medicine files are named by their date range,
-    the site files by the batch label.
+    the site files by the batch label.  Names start with the feed's entry in
+    ``prefixes``, or else with the feed's name.
     """
+    starts = {name: f"{name}_" for name in presets.names} | (prefixes or {})
+    layouts = {
+        presets.mobile_van.name: (HEADER, True),
+        presets.nuclear_medicine.name: (NUMBERED, True),
+        presets.site_rm.name: (PLAIN, False),
+        presets.site_qn.name: (PLAIN, False),
+    }
     return {
-        presets.mobile_van.name: UploadFile(HEADER, f"{presets.mobile_van.name}_", True),
-        presets.nuclear_medicine.name: UploadFile(
-            NUMBERED, f"{presets.nuclear_medicine.name}_", True
-        ),
-        presets.site_rm.name: UploadFile(PLAIN, f"{presets.site_rm.name}_", False),
-        presets.site_qn.name: UploadFile(PLAIN, f"{presets.site_qn.name}_", False),
+        name: UploadFile(layout, starts[name], by_range) for name, (layout, by_range) in layouts.items()
     }
 
 
@@ -169,6 +176,13 @@ class BatchResult:
     rows: DataFrame
     upload_files: dict[str, str] = field(default_factory=dict)
 
+    def rows_with_files(self) -> DataFrame:
+        """The rows with ``upload_file``, the name of the file that holds each."""
+        name = F.lit(None).cast("string")
+        for feed, path in self.upload_files.items():
+            name = F.when(F.col("feed") == feed, path.rsplit("/", 1)[-1]).otherwise(name)
+        return self.rows.withColumn("upload_file", name)
+
 
 def publish_feed(
     rows: DataFrame,
@@ -185,7 +199,7 @@ def publish_feed(
     spec = spec or UPLOAD_FILES[feed]
     if spec.named_by_range:
         bounds = date_bounds(rows).first()
-        label = bounds["range_label"] or "undated"
+        label = bounds["range_label"] or batch_label
     else:
         label = batch_label
     target = f"{upload_dir.rstrip('/')}/{spec.prefix}{label}.csv"
@@ -202,6 +216,7 @@ def run_batch(
     mode: str = "replace",
     presets: Presets = DEFAULT_PRESETS,
     line_sep: str = "\n",
+    prefixes: dict[str, str] | None = None,
 ) -> BatchResult:
     """Compute, stage, publish and export the batch for the given feeds.
 
@@ -210,10 +225,11 @@ def run_batch(
     with the history untouched.  Publishing replaces each feed's
     ``(feed, batch_label)`` partition by default, so rerunning after a stop
     leaves every batch exactly once.  ``presets`` carries every feed's
-    settings; ``line_sep`` ends the upload files' lines (e.g. "\\r\\n").
+    settings; ``line_sep`` ends the upload files' lines (e.g. "\\r\\n");
+    ``prefixes`` holds the start of the upload files' names by feed.
     """
     feeds_to_run = presets.names if feeds_to_run is None else feeds_to_run
-    specs = upload_files(presets)
+    specs = upload_files(presets, prefixes)
     staged = stage_rows(feed_rows(t, feeds_to_run, presets=presets))
     result = BatchResult(
         rows=staged.select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
@@ -226,6 +242,22 @@ def run_batch(
     return result
 
 
+def rebuild_history(
+    tables: FileTables, folder: str, history_path: str, presets: Presets = DEFAULT_PRESETS
+) -> list[str]:
+    """Publish one batch per period of a folder of monthly extracts; returns the periods' labels.
+
+    Only periods with both extracts are rebuilt.  Each replaces its own partitions of the
+    history, so the order of periods and repeated runs make no difference.
+    """
+    labels = complete_periods(tables.spark, folder)
+    for label in labels:
+        rows = stage_rows(feed_rows(tables.for_period(folder, label), presets.names, presets=presets))
+        for feed in presets.names:
+            publish_batch(rows.where(F.col("feed") == feed), history_path, feed, label)
+    return labels
+
+
 def publish_charge_lines(extract: DataFrame, path: str, mode: str = "append") -> DataFrame:
     """Write the long charge table of an extract and return it as stored."""
     charge_lines(extract).write.mode(mode).parquet(path)

@@ -119,14 +119,6 @@ def date_bounds(rows: DataFrame) -> DataFrame:
     )
 
 
-def upload_file_name(prefix: str, bounds_row=None, batch_label: str | None = None) -> str:
-    """``<prefix><label>.csv`` for a period, or ``<prefix><first> to <last>.csv``."""
-    if batch_label is not None:
-        return f"{prefix}{batch_label}.csv"
-    label = bounds_row["range_label"] if bounds_row is not None else None
-    return f"{prefix}{label or 'undated'}.csv"
-
-
 def upload_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date range of the mobile-van and nuclear-medicine uploads, per feed.
 

@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from chargevol.functions.dates import MONTH_ABBREVIATIONS
 from chargevol.functions.text import csv_token
 from chargevol.layouts import CDM_CSV_COLUMNS, CHARGE_COLUMNS, OR_COLUMNS, text_schema
+from chargevol.session import HadoopFiles
+
+# How the names of monthly extract files start, and the label of rows without a valid date.
+CHARGE_PREFIX, OR_PREFIX = "CHARGES_", "OR_"
+UNDATED = "UNDATED"
 
 
 def read_text_csv(
@@ -79,21 +84,43 @@ def read_cdm_csv(spark: SparkSession, paths, header=None, **options) -> DataFram
     return read_text_csv(spark, paths, CDM_CSV_COLUMNS, header, **options)
 
 
+def is_month(label: str) -> bool:
+    """Whether a period label names a month, such as JAN2026."""
+    return label[:3] in MONTH_ABBREVIATIONS and re.fullmatch("[0-9]{4}", label[3:]) is not None
+
+
 def period_file_name(prefix: str, label: str) -> str:
     """File name of one period's extract, e.g. CHARGES_JAN2026.csv."""
+    if label != UNDATED and not is_month(label):
+        raise ValueError(f"not a period label: {label!r}")
     return f"{prefix}{label}.csv"
 
 
+def period_files(spark: SparkSession, folder: str, label: str) -> tuple[str, str]:
+    """Paths of one period's charge extract and operating-room extract; both must be there."""
+    paths = tuple(f"{folder.rstrip('/')}/{period_file_name(p, label)}" for p in (CHARGE_PREFIX, OR_PREFIX))
+    files = HadoopFiles(spark)
+    missing = [path for path in paths if not files.exists(path)]
+    if missing:
+        raise FileNotFoundError(f"no extract for {label}: {', '.join(missing)}")
+    return paths
+
+
+def complete_periods(spark: SparkSession, folder: str) -> list[str]:
+    """Labels of the months for which a folder holds both extracts."""
+    names = set(HadoopFiles(spark).list_names(folder))
+    labels = {n[len(CHARGE_PREFIX):-len(".csv")] for n in names if n.startswith(CHARGE_PREFIX) and n.endswith(".csv")}
+    return sorted(label for label in labels if is_month(label) and period_file_name(OR_PREFIX, label) in names)
+
+
 def read_period_extract(
-    spark: SparkSession, folder: str, label: str, prefix: str = "CHARGES_", header=None, **options
+    spark: SparkSession, folder: str, label: str, prefix: str = CHARGE_PREFIX, header=None, **options
 ) -> DataFrame:
     """One period's charge extract from a folder of monthly files.
 
     Only the files whose name carries the label are listed and read; rows are
     not filtered by date.  ``period_label`` comes from the file name.
     """
-    if not (label == "UNDATED" or (label[:3] in MONTH_ABBREVIATIONS and label[3:].isdigit())):
-        raise ValueError(f"not a period label: {label!r}")
     df = read_text_csv(
         spark, folder, CHARGE_COLUMNS, header, path_glob=period_file_name(prefix, label),
         file_name="source_file", **options,

@@ -8,7 +8,7 @@ on either.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chargevol.layouts import CDM_MASTER_COLUMNS, MAPPING_TABLES
 from chargevol.session import stage
-from chargevol.sources.extracts import read_cdm_csv, read_charge_extract, read_or_extract
+from chargevol.sources.extracts import period_files, read_cdm_csv, read_charge_extract, read_or_extract
 from chargevol.sources.workbooks import read_mapping_workbooks, read_workbook_table
 
 
@@ -32,7 +32,7 @@ class BatchFiles:
     breaks; set it to False for extracts without them, so large files split.
     """
 
-    charge_extract: str | tuple[str, ...]
+    charge_extract: str | tuple[str, ...] | None = None
     or_extract: str | tuple[str, ...] | None = None
     cdm_csv: str | tuple[str, ...] | None = None
     cdm_workbooks: str | None = None
@@ -52,6 +52,19 @@ class FileTables:
         self.spark = spark
         self.files = files
 
+    def for_period(self, folder: str, label: str) -> FileTables:
+        """The tables of one month's batch: its two extracts in ``folder``, and the same lookups.
+
+        Fails if either extract is missing.  Workbooks are decoded once for all periods.
+        """
+        charges, operating_room = period_files(self.spark, folder, label)
+        own = FileTables(self.spark, replace(self.files, charge_extract=charges, or_extract=operating_room))
+        if self.files.cdm_workbooks:
+            own.cdm_master = self.cdm_master
+        if self.files.mapping_workbooks:
+            own.mappings = self.mappings
+        return own
+
     def _need(self, value, what: str):
         if value is None:
             raise ValueError(f"no {what} given for this batch")

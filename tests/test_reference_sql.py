@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargevol.plans import analytics, audits, batch, export, feed_reports, history
+from chargevol.plans import analytics, audits, batch, corrections, export, feed_reports, history, review
 from tests.compare import assert_same_bag, duck
 
 QUERIES = {
@@ -41,6 +41,14 @@ QUERIES = {
             "service_date_forms", "exam_charges", "possible_duplicate_charges",
         )
     },
+    **{
+        name: (getattr(corrections, name), getattr(corrections, name.upper() + "_SQL"))
+        for name in ("corrected_charges", "correction_file_impact")
+    },
+    **{
+        name: (getattr(review, name), getattr(review, name.upper() + "_SQL"))
+        for name in ("charge_exceptions", "unmapped_pat_types", "unusual_volume_days")
+    },
     **{
         name: (getattr(analytics, name), getattr(analytics, name.upper() + "_SQL"))
         for name in (
