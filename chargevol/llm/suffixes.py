@@ -36,8 +36,9 @@ LENGTH = 200
 # Bytes of the short strings that anchors are chosen from.
 ANCHOR = 48
 
-# Bytes looked at together. Longer texts are read in overlapping pieces.
-PIECE = 1 << 20
+# Bytes looked at together, so few that they stay in the processor's cache. Short texts are
+# laid end to end; longer ones are read in overlapping pieces.
+PIECE = 1 << 15
 
 # Most bytes in one suffix array: three numbers up to here share 64 bits.
 SHARD_BITS = 21
@@ -61,25 +62,29 @@ def _string_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``ANCHOR`` bytes from each place on."""
     byte, factor = numbered(256, 9000), numbered(1, 9500)[0]
     powers = np.full(64, factor, "uint64").cumprod()
-    lengths, whole, size = {}, byte[data], 1
-    while size <= ANCHOR:
-        lengths[size] = whole
-        whole = whole[:-size] * powers[size - 1] + whole[size:] if len(whole) > size else whole[:0]
+    whole, size = byte[data], 1
+    while size <= 16:
+        short = whole
+        whole = whole[:-size] * powers[size - 1]
+        whole += short[size:]
         size *= 2
     # 48 = 32 + 16
-    long, short = lengths[32], lengths[16]
-    count = max(0, len(data) - ANCHOR + 1)
-    return mixed(long[:count] * powers[15] + short[32:32 + count])
+    count = len(data) - ANCHOR + 1
+    whole = whole[:count] * powers[15]
+    whole += short[32:32 + count]
+    return mixed(whole)
 
 
-def windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first start and number of starts of each window of one piece of text.
+def windows(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, part, first start in that part and number of starts of each window.
 
-    The window's bytes are those of all strings of ``LENGTH`` bytes from these starts.
+    A window's bytes are those of all strings of ``LENGTH`` bytes from these starts.  Each
+    part has at least ``LENGTH`` bytes, and no window runs from one into the next.
     """
+    data = np.frombuffer(b"".join(parts), "uint8")
+    ends = np.cumsum([len(part) for part in parts])
+    begins = np.r_[0, ends[:-1]]
     starts = len(data) - LENGTH + 1
-    if starts <= 0:
-        return np.zeros(0, "uint64"), np.zeros(0, "int64"), np.zeros(0, "int64")
     hashes = _string_hashes(data)
     # The least hash, and the leftmost place among equal ones, of all short strings in a long one.
     bits = np.uint64(24)
@@ -89,18 +94,35 @@ def windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     least = np.minimum(least[:starts], least[wanted - reach:][:starts])
-    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    new = np.r_[True, least[1:] != least[:-1]]
+    # Strings that run into the next part stand by themselves and are left out.
+    new[begins] = new[ends[:-1] - LENGTH + 1] = True
+    first = np.flatnonzero(new)
+    count = np.diff(np.r_[first, starts])
+    part = np.searchsorted(begins, first, "right") - 1
+    whole = first <= ends[part] - LENGTH
+    first, count, part = first[whole], count[whole], part[whole]
     place = (least[first] & np.uint64((1 << 24) - 1)).astype("int64")
     # Anchors are small hashes; mixing them again spreads them evenly over filter and shards.
-    return mixed(hashes[place]), first, np.diff(np.r_[first, starts])
+    return mixed(hashes[place]), part, first - begins[part], count
 
 
-def _pieces(texts_: pd.Series) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each text's number and bytes, in pieces that overlap so that no long string is cut."""
+def _pieces(texts_: pd.Series) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Lists of about ``PIECE`` bytes: a text's number, a place in it and the bytes from there.
+
+    Pieces of one text overlap so that no long string is cut.  Texts too short for one are left out.
+    """
+    held, size = [], 0
     for number, text in enumerate(texts_):
-        data = np.frombuffer(text.encode("utf-8", "replace"), "uint8")
-        for start in range(0, max(1, len(data) - LENGTH + 1), PIECE):
-            yield number, start, data[start:start + PIECE + LENGTH - 1]
+        data = text.encode("utf-8", "replace")
+        for start in range(0, len(data) - LENGTH + 1, PIECE):
+            held.append((number, start, data[start:start + PIECE + LENGTH - 1]))
+            size += len(held[-1][2])
+            if size >= PIECE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
 
 
 # --- the filter of repeated anchors ---------------------------------------------------
@@ -109,7 +131,7 @@ def _pieces(texts_: pd.Series) -> Iterator[tuple[int, int, np.ndarray]]:
 def _repeated_anchors(docs: DataFrame) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [windows(data)[0] for _, _, data in _pieces(frame["text"])]
+            found = [windows([data for _, _, data in some])[0] for some in _pieces(frame["text"])]
             anchors, count = np.unique(np.concatenate(found or [np.zeros(0, "uint64")]), return_counts=True)
             yield pd.DataFrame({"anchor": anchors.view("int64"), "n": count})
 
@@ -171,7 +193,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         sorted_to *= 2
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, most: int = LENGTH, lanes: int = 2048) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, most: int = LENGTH, lanes: int = 8192) -> np.ndarray:
     """How many bytes, up to ``most``, each suffix shares with the one before it in order.
 
     Kasai's method: from one place of the text to the next, the shared length falls by one at
@@ -183,7 +205,9 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int = LENGTH, lan
         return shared
     before = np.full(count, -1)
     before[order[1:]] = order[:-1]
-    padded = np.r_[data.astype("int16"), np.full(most + 1, -1, "int16")]
+    # The eight bytes from each place on as one number, so that a comparison moves on by eight.
+    padded = np.r_[data, np.zeros(most + 16, "uint8")]
+    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view("<u8").ravel()
     stretch = -(-count // lanes)
     at = np.arange(0, count, stretch)
     length = np.zeros(len(at), "int64")
@@ -193,9 +217,12 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int = LENGTH, lan
         length = np.where(other < 0, 0, np.maximum(length - 1, 0))
         going = np.flatnonzero(other >= 0)
         while len(going):
-            left, right = padded[at[going] + length[going]], padded[other[going] + length[going]]
-            going = going[(left == right) & (left >= 0) & (length[going] < most)]
-            length[going] += 1
+            differs = eight[at[going] + length[going]] ^ eight[other[going] + length[going]]
+            # The zero bits below the lowest set one are the equal bytes; no set bit makes it all eight.
+            equal = np.bitwise_count((differs & (~differs + np.uint64(1))) - np.uint64(1)) >> 3
+            length[going] += equal
+            going = going[(equal == 8) & (length[going] < most)]
+        length = np.minimum(length, np.minimum(most, count - np.maximum(at, other)))
         shared[at] = length
         at = at + 1
     return shared[order]
@@ -303,13 +330,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
             bits[number * FILTER_SLICE // 8:][: len(data)] = np.frombuffer(data, "uint8")
         for frame in frames:
             places, held_once, count = [], {}, Counter()
-            for number, start, data in _pieces(frame["text"]):
-                anchors, first, sizes = windows(data)
+            for some in _pieces(frame["text"]):
+                anchors, *found = windows([data for _, _, data in some])
                 place = (anchors >> np.uint64(64 - power)).astype("int64")
                 may = np.flatnonzero(bits[place >> 3] >> (7 - (place & 7)).astype("uint8") & 1)
-                whole = data.tobytes()
-                for anchor, a, n in zip(anchors[may].view("int64").tolist(), first[may].tolist(), sizes[may].tolist()):
-                    own = whole[a:a + n + LENGTH - 1]
+                for anchor, part, a, n in zip(anchors[may].view("int64").tolist(), *(f[may].tolist() for f in found)):
+                    number, start, data = some[part]
+                    own = data[a:a + n + LENGTH - 1]
                     digest = hashlib.blake2b(own, digest_size=16).digest()
                     count[digest] += 1
                     held_once.setdefault(digest, (anchor, n, own))
