@@ -78,6 +78,7 @@ def main(argv=None, spark: SparkSession | None = None) -> dict[str, str]:
         line_sep="\r\n" if args.crlf else "\n",
         prefixes=dict(p.split("=", 1) for p in args.prefixes),
     )
+    result.close()
     for feed, path in result.upload_files.items():
         print(f"{feed}\t{path}")
     return result.upload_files

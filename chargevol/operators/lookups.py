@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # Largest lookup, in rows, that is shipped to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Size checks already made in this session, by the lookup's semantic plan.
-_CHECKED: dict[tuple[int, int], bool] = {}
+# Size checks already made in this process, by the lookup's plan and its files.
+_CHECKED: dict[tuple[int, int, int], bool] = {}
 
 
 def bounded_broadcast(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -28,11 +28,11 @@ def bounded_broadcast(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -
     optimizer's estimate, because lookups decoded from workbooks carry no
     size statistics.  The check reads at most ``row_limit + 1`` rows, so it
     stays cheap even for a lookup that turns out to be large, and it runs once
-    per distinct lookup plan in a session.  Beyond the bound the join is left
+    per distinct lookup plan as long as the plan reads the same files.  Beyond the bound the join is left
     to Spark's planner (a shuffle join, re-planned at run time by adaptive
     execution).
     """
-    key = (lookup.semanticHash(), row_limit)
+    key = (lookup.semanticHash(), hash(tuple(lookup.inputFiles())), row_limit)
     if key not in _CHECKED:
         _CHECKED[key] = lookup.limit(row_limit + 1).count() <= row_limit
     return F.broadcast(lookup) if _CHECKED[key] else lookup

@@ -23,9 +23,16 @@ def with_line_numbers(
     df: DataFrame, order: Sequence[Column | str], name: str = "line_no", start: int = 1
 ) -> DataFrame:
     """Add ``name``: 1-based (or ``start``-based) position of each row in ``order``."""
-    ordered = df.orderBy(*order).withColumn("__row_id", F.monotonically_increasing_id())
-    # Store the ids so both uses below see the same numbering.
-    ordered = stage(ordered, "numbered")
+    return numbered_rows(stage(with_row_ids(df, order), "numbered"), name, start)
+
+
+def with_row_ids(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Rows sorted in ``order`` with increasing ids, to be stored before they are numbered."""
+    return df.orderBy(*order).withColumn("__row_id", F.monotonically_increasing_id())
+
+
+def numbered_rows(ordered: DataFrame, name: str = "line_no", start: int = 1) -> DataFrame:
+    """Line numbers from the stored rows of :func:`with_row_ids`, which are read twice."""
     part = F.shiftright(F.col("__row_id"), _POSITION_BITS)
     counts = ordered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
     offsets = counts.select(
@@ -36,6 +43,6 @@ def with_line_numbers(
     numbered = ordered.join(F.broadcast(offsets), part == F.col("__part"))
     position = F.col("__row_id") - F.shiftleft(F.col("__part"), _POSITION_BITS)
     return numbered.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in ordered.columns if c != "__row_id"],
         (F.col("__offset") + position + F.lit(start)).cast("long").alias(name),
     )

@@ -18,7 +18,7 @@ from chargevol.functions.dates import day_label, first_ten, iso_day, strict_uplo
 from chargevol.functions.text import trim_ws
 from chargevol.layouts import CHARGE_COLUMNS, MAPPING_TABLES, MODIFIER_COLUMNS, SLOT_COLUMNS
 from chargevol.operators.charges import charge_lines, trim_columns
-from chargevol.operators.lookups import lookup_join
+from chargevol.operators.lookups import bounded_broadcast, lookup_join
 from chargevol.plans import feeds
 from chargevol.plans.presets import NUCLEAR_MEDICINE, OPERATING_ROOMS
 from chargevol.plans import sql_fragments as sql
@@ -166,11 +166,12 @@ def cdm_key_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     charged = (
         charge_lines(t.charge_detail)
         .select(F.col("charge_code").alias("__code"))
-        .join(F.broadcast(fan.select(F.col("charge_code").alias("__code"))), "__code", "left_semi")
+        .join(bounded_broadcast(fan.select(F.col("charge_code").alias("__code"))), "__code", "left_semi")
         .groupBy("__code")
         .agg(F.count(F.lit(1)).alias("charges"))
     )
-    joined = lookup_join(fan, charged, [("charge_code", "__code")])
+    # Both sides hold one row per code; checking the counts' size would read the whole extract.
+    joined = fan.join(charged, F.col("charge_code") == F.col("__code"), "left")
     charges = F.coalesce("charges", F.lit(0)).cast("long")
     return joined.select(
         "charge_code",
@@ -215,9 +216,9 @@ def lookup_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_identifiers(identified: DataFrame, report_map: DataFrame, feed: str) -> DataFrame:
     counts = identified.groupBy("identifier").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    known = report_map.select(F.col("identifier").alias("__id")).distinct()
+    known = bounded_broadcast(report_map.select(F.col("identifier").alias("__id")).distinct())
     return (
-        counts.join(F.broadcast(known), counts["identifier"].eqNullSafe(known["__id"]), "left_anti")
+        counts.join(known, counts["identifier"].eqNullSafe(known["__id"]), "left_anti")
         .select(F.lit(feed).alias("feed"), "identifier", "rows")
     )
 
@@ -404,21 +405,20 @@ def service_date_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exam_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trimmed accession: rows, charges, distinct codes and repeated rows.
 
-    Identical stored rows are collapsed first (pre-aggregated on the map
-    side), then each distinct row is expanded to its filled codes and one
-    aggregation per accession yields every figure; an accession's distinct
-    code count is its only distinct aggregate.
+    Rows are dealt once, by their trimmed accession, and all steps keep that
+    partitioning: identical stored rows are collapsed, each distinct row is
+    expanded to its filled codes, and one aggregation per accession yields
+    every figure.
     """
     t = Tables(spark, tables_dir)
-    distinct_rows = t.charge_detail.groupBy(*CHARGE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    by_exam = t.charge_detail.withColumn("exam", trim_ws("acc")).repartition("exam")
+    distinct_rows = by_exam.groupBy("exam", *CHARGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     codes = F.filter(F.array(*[trim_ws(s) for s in SLOT_COLUMNS]), lambda x: x != "")
     expanded = distinct_rows.select(
-        trim_ws("acc").alias("acc"), "copies", F.posexplode_outer(codes).alias("pos", "code")
+        "exam", "copies", F.posexplode_outer(codes).alias("pos", "code")
     )
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    return expanded.groupBy("acc").agg(
+    return expanded.groupBy(F.col("exam").alias("acc")).agg(
         F.sum(F.when(first, F.col("copies")).otherwise(0)).cast("long").alias("rows"),
         F.sum(F.when(F.col("code").isNotNull(), F.col("copies")).otherwise(0))
         .cast("long")

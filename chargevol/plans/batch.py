@@ -16,6 +16,8 @@ the history and finally writes the upload files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from chargevol.layouts import MODIFIER_COLUMNS, UPLOAD_COLUMNS
 from chargevol.operators.charges import charge_lines
 from chargevol.plans import feeds
-from chargevol.plans.export import HEADER, NUMBERED, PLAIN, Layout, date_bounds, upload_lines, write_lines_file
+from chargevol.plans.export import HEADER, NUMBERED, PLAIN, Layout, date_bounds, write_upload
 from chargevol.plans.history import publish_batch
 from chargevol.plans.presets import (
     BATCH_LABEL,
@@ -34,7 +36,7 @@ from chargevol.plans.presets import (
     Presets,
 )
 from chargevol.plans import sql_fragments as sql
-from chargevol.session import stage
+from chargevol.session import stage, staged
 from chargevol.sources.extracts import complete_periods
 from chargevol.sources.files import FileTables
 from chargevol.sources.tables import Tables
@@ -171,10 +173,32 @@ def stage_rows(rows: DataFrame) -> DataFrame:
     return stage(rows, "upload-rows")
 
 
+@contextmanager
+def staged_feed_rows(t: Tables, feeds_to_run: tuple[str, ...], presets: Presets = DEFAULT_PRESETS) -> Iterator[DataFrame]:
+    """The feeds' upload rows, staged for the time of a ``with`` block.
+
+    The charge combinations that several feeds share are deleted as soon as the rows are written.
+    """
+    with ExitStack() as rows_kept:
+        with ExitStack() as combos_kept:
+            combos = None
+            if len(feeds_to_run) > 1:
+                counted = charge_combos(charge_lines(t.charge_detail), presets.nuclear_medicine)
+                combos = combos_kept.enter_context(staged(counted, "charge-combos"))
+            rows = rows_kept.enter_context(staged(feed_rows(t, feeds_to_run, combos, presets), "upload-rows"))
+        yield rows
+
+
 @dataclass
 class BatchResult:
+    """A published batch.  ``rows`` are staged until ``close`` deletes them."""
+
     rows: DataFrame
     upload_files: dict[str, str] = field(default_factory=dict)
+    staging: ExitStack = field(default_factory=ExitStack)
+
+    def close(self) -> None:
+        self.staging.close()
 
     def rows_with_files(self) -> DataFrame:
         """The rows with ``upload_file``, the name of the file that holds each."""
@@ -203,8 +227,7 @@ def publish_feed(
     else:
         label = batch_label
     target = f"{upload_dir.rstrip('/')}/{spec.prefix}{label}.csv"
-    write_lines_file(upload_lines(rows, spec.layout), target, line_sep)
-    return target
+    return write_upload(rows, spec.layout, target, line_sep)
 
 
 def run_batch(
@@ -227,19 +250,20 @@ def run_batch(
     leaves every batch exactly once.  ``presets`` carries every feed's
     settings; ``line_sep`` ends the upload files' lines (e.g. "\\r\\n");
     ``prefixes`` holds the start of the upload files' names by feed.
+    Close the result when its rows are no longer needed.
     """
     feeds_to_run = presets.names if feeds_to_run is None else feeds_to_run
     specs = upload_files(presets, prefixes)
-    staged = stage_rows(feed_rows(t, feeds_to_run, presets=presets))
-    result = BatchResult(
-        rows=staged.select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
-    )
-    for feed in feeds_to_run:
-        rows = staged.where(F.col("feed") == feed).drop("feed")
-        result.upload_files[feed] = publish_feed(
-            rows, feed, history_path, upload_dir, batch_label, mode, specs[feed], line_sep
-        )
-    return result
+    with ExitStack() as staging:
+        feed_table = staging.enter_context(staged_feed_rows(t, feeds_to_run, presets))
+        files = {}
+        for feed in feeds_to_run:
+            rows = feed_table.where(F.col("feed") == feed).drop("feed")
+            files[feed] = publish_feed(
+                rows, feed, history_path, upload_dir, batch_label, mode, specs[feed], line_sep
+            )
+        rows = feed_table.select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
+        return BatchResult(rows, files, staging.pop_all())
 
 
 def rebuild_history(
@@ -252,9 +276,9 @@ def rebuild_history(
     """
     labels = complete_periods(tables.spark, folder)
     for label in labels:
-        rows = stage_rows(feed_rows(tables.for_period(folder, label), presets.names, presets=presets))
-        for feed in presets.names:
-            publish_batch(rows.where(F.col("feed") == feed), history_path, feed, label)
+        with staged_feed_rows(tables.for_period(folder, label), presets.names, presets) as rows:
+            for feed in presets.names:
+                publish_batch(rows.where(F.col("feed") == feed), history_path, feed, label)
     return labels
 
 

@@ -26,8 +26,8 @@ from chargevol.functions.text import quoted
 from chargevol.layouts import UPLOAD_COLUMNS
 from chargevol.plans import sql_fragments as sql
 from chargevol.plans.feed_reports import direct_rows, prefixed_rows
-from chargevol.operators.numbering import with_line_numbers
-from chargevol.session import HadoopFiles
+from chargevol.operators.numbering import numbered_rows, with_row_ids
+from chargevol.session import HadoopFiles, stage, staged
 from chargevol.sources.tables import Tables
 
 # Header names of the mobile-van and nuclear-medicine upload files, in column order.
@@ -60,10 +60,23 @@ def row_text(escape: str):
 
 def upload_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     """``(line_no, line)`` of an upload file, header included, numbered from 1."""
-    spark = rows.sparkSession
+    return _laid_out(stage(_in_order(rows, layout), "numbered"), layout)
+
+
+def write_upload(rows: DataFrame, layout: Layout, target: str, line_sep: str = "\n") -> str:
+    """Write rows as the upload file ``target``; nothing else stays behind."""
+    with staged(_in_order(rows, layout), "numbered") as ordered:
+        return write_lines_file(_laid_out(ordered, layout), target, line_sep)
+
+
+def _in_order(rows: DataFrame, layout: Layout) -> DataFrame:
+    return with_row_ids(rows, [F.col(c).asc_nulls_last() for c in layout.order])
+
+
+def _laid_out(ordered: DataFrame, layout: Layout) -> DataFrame:
+    spark = ordered.sparkSession
     offset = 1 if layout.header is not None else 0
-    order = [F.col(c).asc_nulls_last() for c in layout.order]
-    body = with_line_numbers(rows, order, name="n", start=1)
+    body = numbered_rows(ordered, name="n")
     text = row_text(layout.escape)
     if layout.numbered:
         text = F.concat(F.lit('"'), F.col("n").cast("string"), F.lit('",'), text)

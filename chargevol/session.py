@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,17 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A staged table for the time of a ``with`` block; its folder is deleted at the end."""
+    path = new_work_dir(df.sparkSession, f"staged-{label}")
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        HadoopFiles(df.sparkSession).remove_own(path)
+
+
 class HadoopFiles:
     """File operations through Hadoop's FileSystem, for any cluster file system."""
 

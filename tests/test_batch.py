@@ -11,6 +11,7 @@ from chargevol.operators.lookups import natural_lookup
 from chargevol.plans.batch import run_batch
 from chargevol.plans.history import read_history
 from chargevol.plans.presets import DEFAULT_PRESETS, MOBILE_VAN
+from chargevol.session import HadoopFiles, shared_dir
 from chargevol.sources.tables import Tables
 from tests.golden import write_tables
 
@@ -49,9 +50,12 @@ def test_command_line_runs_a_batch_from_tables(spark, work_dir):
 
     tables = write_tables(spark, os.path.join(work_dir, "tables"))
     history, uploads = os.path.join(work_dir, "history"), os.path.join(work_dir, "uploads")
+    before = set(HadoopFiles(spark).list_names(shared_dir(spark)))
     files = main(
         ["--tables", tables, "--history", history, "--uploads", uploads, "--label", "JAN2022"],
         spark,
     )
     assert sorted(files) == sorted(DEFAULT_PRESETS.names)
+    left = set(HadoopFiles(spark).list_names(shared_dir(spark))) - before
+    assert not [name for name in left if name.startswith("staged-")]
     assert read_history(spark, history, batch_label="JAN2022").count() == 8 + 4 + 8 + 6

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from chargevol.plans import batch, feed_reports
+from chargevol.operators import lookups
+from chargevol.plans import audits, batch, feed_reports
 
 
 def plan(df) -> str:
@@ -32,3 +33,31 @@ def test_batch_reads_the_extract_only_to_stage_combinations(spark, sf001):
     assert "charge_detail.parquet" not in text
     assert "staged-charge-combos" in text
     assert "SortMergeJoin" not in text
+
+
+def test_exam_figures_need_one_shuffle(spark, sf001):
+    assert plan(audits.exam_charges(spark, sf001)).count("Exchange ") == 1
+
+
+def test_fanout_checks_only_the_charge_master(spark, sf001, monkeypatch):
+    checked = []
+
+    def noted(lookup, *limit):
+        checked.extend(lookup.inputFiles())
+        return lookup
+
+    monkeypatch.setattr(audits, "bounded_broadcast", noted)
+    audits.cdm_key_fanout(spark, sf001)
+    assert checked and all("cdm_master" in path for path in checked)
+
+
+def test_a_lookup_that_grew_is_checked_again(spark, work_dir):
+    path = f"{work_dir}/lookup"
+    spark.range(3).write.parquet(path)
+    assert "broadcast" in plan_hints(lookups.bounded_broadcast(spark.read.parquet(path), 5))
+    spark.range(9).write.mode("append").parquet(path)
+    assert "broadcast" not in plan_hints(lookups.bounded_broadcast(spark.read.parquet(path), 5))
+
+
+def plan_hints(df) -> str:
+    return df._jdf.queryExecution().analyzed().toString()
