@@ -24,6 +24,9 @@ TAIL_MARKS = ".,;:!?*%$&#|)"
 # Known words a task keeps, about 200 bytes each; a full table starts anew.
 KNOWN_WORDS = 500_000
 
+# Words looked at together, about 20 bytes each. The more there are, the more of them are equal.
+SLICE_WORDS = 3_000_000
+
 # White space in any tokenizer's sense. A single space between two other characters starts a piece.
 _SPACE = r"\s\x0b\x1c-\x1f\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -120,8 +123,14 @@ def ids_by_position(words: pa.ListArray, known: WordTable) -> tuple[np.ndarray,
     return ids, starts[ends.astype("int64")]
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 400) -> Iterator[pa.RecordBatch]:
-    """Batches of at most ``rows`` rows, so that a task holds few documents at a time."""
+def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_WORDS) -> Iterator[pa.RecordBatch]:
+    """Batches whose ``words`` hold at most ``most`` words together, or a single row."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        counts = batch.column("words").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(counts, dtype="int64")
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
