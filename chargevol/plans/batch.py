@@ -16,9 +16,8 @@ the history and finally writes the upload files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ from chargevol.plans.presets import (
     Presets,
 )
 from chargevol.plans import sql_fragments as sql
-from chargevol.session import stage, staged
+from chargevol.session import HadoopFiles, new_work_dir, stage, staged
 from chargevol.sources.extracts import complete_periods
 from chargevol.sources.files import FileTables
 from chargevol.sources.tables import Tables
@@ -173,32 +172,32 @@ def stage_rows(rows: DataFrame) -> DataFrame:
     return stage(rows, "upload-rows")
 
 
-@contextmanager
-def staged_feed_rows(t: Tables, feeds_to_run: tuple[str, ...], presets: Presets = DEFAULT_PRESETS) -> Iterator[DataFrame]:
-    """The feeds' upload rows, staged for the time of a ``with`` block.
+def write_feed_rows(t: Tables, feeds_to_run: tuple[str, ...], presets: Presets = DEFAULT_PRESETS) -> str:
+    """Write the feeds' upload rows to a new folder in the shared one and return its path.
 
     The charge combinations that several feeds share are deleted as soon as the rows are written.
     """
-    with ExitStack() as rows_kept:
-        with ExitStack() as combos_kept:
-            combos = None
-            if len(feeds_to_run) > 1:
-                counted = charge_combos(charge_lines(t.charge_detail), presets.nuclear_medicine)
-                combos = combos_kept.enter_context(staged(counted, "charge-combos"))
-            rows = rows_kept.enter_context(staged(feed_rows(t, feeds_to_run, combos, presets), "upload-rows"))
-        yield rows
+    extract = t.charge_detail
+    path = new_work_dir(extract.sparkSession, "staged-upload-rows")
+    with ExitStack() as kept:
+        combos = None
+        if len(feeds_to_run) > 1:
+            counted = charge_combos(charge_lines(extract), presets.nuclear_medicine)
+            combos = kept.enter_context(staged(counted, "charge-combos"))
+        feed_rows(t, feeds_to_run, combos, presets).write.parquet(path)
+    return path
 
 
 @dataclass
 class BatchResult:
-    """A published batch.  ``rows`` are staged until ``close`` deletes them."""
+    """A published batch.  ``rows`` are read from ``staged_at`` until ``close`` deletes it."""
 
     rows: DataFrame
-    upload_files: dict[str, str] = field(default_factory=dict)
-    staging: ExitStack = field(default_factory=ExitStack)
+    upload_files: dict[str, str]
+    staged_at: str
 
     def close(self) -> None:
-        self.staging.close()
+        HadoopFiles(self.rows.sparkSession).remove_own(self.staged_at)
 
     def rows_with_files(self) -> DataFrame:
         """The rows with ``upload_file``, the name of the file that holds each."""
@@ -254,16 +253,16 @@ def run_batch(
     """
     feeds_to_run = presets.names if feeds_to_run is None else feeds_to_run
     specs = upload_files(presets, prefixes)
-    with ExitStack() as staging:
-        feed_table = staging.enter_context(staged_feed_rows(t, feeds_to_run, presets))
-        files = {}
-        for feed in feeds_to_run:
-            rows = feed_table.where(F.col("feed") == feed).drop("feed")
-            files[feed] = publish_feed(
-                rows, feed, history_path, upload_dir, batch_label, mode, specs[feed], line_sep
-            )
-        rows = feed_table.select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
-        return BatchResult(rows, files, staging.pop_all())
+    path = write_feed_rows(t, feeds_to_run, presets)
+    staged_rows = t.charge_detail.sparkSession.read.parquet(path)
+    files = {}
+    for feed in feeds_to_run:
+        rows = staged_rows.where(F.col("feed") == feed).drop("feed")
+        files[feed] = publish_feed(
+            rows, feed, history_path, upload_dir, batch_label, mode, specs[feed], line_sep
+        )
+    rows = staged_rows.select(*UPLOAD_COLUMNS, "feed", F.lit(batch_label).alias("batch_label"))
+    return BatchResult(rows, files, path)
 
 
 def rebuild_history(
@@ -276,9 +275,11 @@ def rebuild_history(
     """
     labels = complete_periods(tables.spark, folder)
     for label in labels:
-        with staged_feed_rows(tables.for_period(folder, label), presets.names, presets) as rows:
-            for feed in presets.names:
-                publish_batch(rows.where(F.col("feed") == feed), history_path, feed, label)
+        path = write_feed_rows(tables.for_period(folder, label), presets.names, presets)
+        rows = tables.spark.read.parquet(path)
+        for feed in presets.names:
+            publish_batch(rows.where(F.col("feed") == feed), history_path, feed, label)
+        HadoopFiles(tables.spark).remove_own(path)
     return labels
 
 
