@@ -47,7 +47,8 @@ PARTS = (
     Part("hex", "secret", "(?<![0-9a-f])[0-9a-f]{24,}"),
     Part("login", "identifier", r"\b((?i:user|username|login|account|client_id))" + _ASSIGNED + "([A-Za-z0-9+/_.@-]+)", 2, 3,
          ("secret",)),
-    Part("opaque", "secret", r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}", 0, 32,
+    # A value may follow "=" or a prefix such as "ghp_". After a dot, such a run is mostly the path of an address.
+    Part("opaque", "secret", r"(?<![A-Za-z0-9+/.])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}", 0, 32,
          ("identifier",)),
     Part("endpoint", "endpoint", r"https?://[^\s\"'<>]+", 0, 12, ("identifier", "secret")),
 )

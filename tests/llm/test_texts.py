@@ -150,6 +150,18 @@ def test_weak_parts_are_reported_only_with_their_complement(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_values_are_found_right_after_their_name_or_prefix(spark):
+    # Made-up credentials.
+    access, value = "AKIA" + "B2" * 8, "wJ4r/Xq" + "bPx9R" * 6 + "kEY"
+    before = ["AWS_SECRET_ACCESS_KEY=", "AccountKey=", "ghp_", "sk-", "key = '"]
+    rows = [(i, f"AWS_ACCESS_KEY_ID={access}\n{name}{value}\n") for i, name in enumerate(before)]
+    rows += [(9, f"{before[0]}{value}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secrets.without_secrets(docs).collect()}
+    expected = {i: f"AWS_ACCESS_KEY_ID=[removed]\n{name}[removed]\n" for i, name in enumerate(before)}
+    assert clean == expected | {9: rows[-1][1]}
+
+
 def test_quality_is_learned_and_holds_for_other_texts(spark, sf01):
     documents, labels = (spark.read.parquet(os.path.join(sf01, f"{n}.parquet")) for n in ("documents", "labels"))
     rows = quality.scored_documents(spark, sf01).where("held_out").join(labels, "doc_id").toPandas()
