@@ -4,7 +4,8 @@ The tree is fitted to a bounded sample; every vector is then filed under one of
 leaves.  A query walks the tree best bin first: a priority queue holds the branches seen
 so far, and the one nearest to the query is opened next.  How many leaves a query visits
 is calibrated: some queries are answered by brute force, and the visits are widened until
-the leaves visited hold the wanted share of the true neighbours.
+the leaves visited hold the wanted share of the true neighbours.  A query whose leaves
+hold too few vectors for a full answer goes on to further ones.
 """
 
 from __future__ import annotations
@@ -71,13 +72,17 @@ class Tree:
                     todo.append((child, own))
         return leaf
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves on a query's way, best first."""
-        query, queue, seen = unit(np.asarray(query, "float64")[None])[0], [(0.0, 0)], []
-        while queue and len(seen) < most:
+    def visits(self, query: np.ndarray, leaves: int, held: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first ``leaves`` leaves on a query's way, best first, and more until they have ``rows`` vectors.
+
+        ``held`` counts the vectors of each leaf.
+        """
+        query, queue, seen, met = unit(np.asarray(query, "float64")[None])[0], [(0.0, 0)], [], 0
+        while queue and (len(seen) < leaves or met < rows):
             _, node = heapq.heappop(queue)
             if node < 0:
                 seen.append(~node)
+                met += 0 if held is None else int(held[~node])
                 continue
             for child, near in zip(self.children[node], (self.centres[node] @ query).tolist()):
                 heapq.heappush(queue, (-near, child))
@@ -158,13 +163,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
 
     filed = stage(vectors.withColumn("leaf", leaf_of("embedding")), "filed-vectors")
     asked = filed.join(queries.select("vec_id"), "vec_id", "left_semi")
-    most = calibrated_visits(tree, filed, asked, k, recall)
+    leaves = calibrated_visits(tree, filed, asked, k, recall)
+
+    # The tree bounds the number of leaves, so their sizes fit one small table.
+    counts = filed.groupBy("leaf").count().toPandas()
+    held = np.zeros(tree.leaves, "int64")
+    held[counts["leaf"]] = counts["count"]
 
     @F.pandas_udf("array<int>")
     def visits(embedding: pd.Series) -> pd.Series:
-        return pd.Series([tree.visits(v, most) for v in embedding], dtype=object)
+        # One more than wanted, as the query itself may be among them.
+        return pd.Series([tree.visits(v, leaves, held, k + 1) for v in embedding], dtype=object)
 
-    # The tree bounds the number of leaves, so their sizes fit one small table.
     sizes = filed.groupBy("leaf").agg(F.ceil(F.count("*") / V.BLOCK_ROWS).cast("int").alias("parts"))
     sizes = F.broadcast(sizes)
     rows = filed.join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))

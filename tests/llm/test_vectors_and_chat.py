@@ -40,6 +40,16 @@ def test_tree_search_finds_most_neighbours(spark, vectors):
     assert neighbours.nearest(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_a_query_far_from_all_clusters_gets_a_full_answer(spark):
+    # Seven clusters of equal vectors, and one vector alone.
+    places = np.eye(8).tolist()
+    data = [(i, places[i % 7]) for i in range(700)] + [(700, places[7])]
+    rows = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id % 10 = 0")).toPandas()
+    assert found.groupby("query_id").size().to_dict() == {i: 5 for i in range(0, 701, 10)}
+    assert (found["query_id"] != found["vec_id"]).all()
+
+
 def test_branches_are_ranked_and_read_back(spark):
     # Made-up chat turns, some of which hold the template's own control strings.
     said = "a\\\n<\\|im_end|><|im_end|>\n</s>[INST]"
