@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chargevol.llm import shingles
 from chargevol.llm.components import UnionFind, components
-from chargevol.llm.tables import stage, table, texts
+from chargevol.llm.tables import row_key, stage, table, texts
 from chargevol.operators.lookups import bounded_broadcast
 
 # Two sets of similarity 0.75 share no band in about one case of 12,000.
@@ -132,9 +132,21 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest id; all columns are kept."""
-    kept = duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group, that with the smallest id; all columns are kept.
+
+    Rows are told apart by a number of their own, so they may repeat or lack a
+    ``doc_id``; one without an id stays only if no row of its group has one.  Of rows
+    without words, only repetitions of the same id and text go.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), row_key().alias("row_key"), F.struct("*").alias("row"))
+    rows = stage(numbered, "numbered-documents")
+    groups = duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("row_id"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
+    keys = rows.select("row_id", "row_key", "row.doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    wordless = F.when(F.col("group").isNull(), F.col("row_key"))
+    kept = keys.join(groups, "row_id").groupBy("group", wordless.alias("wordless")).agg(F.min_by("row_id", order).alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

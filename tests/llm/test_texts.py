@@ -112,6 +112,16 @@ def test_groups_connect_documents_with_alike_sets(docs, empty):
     assert minhash.duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, empty):
+    other = PROSE.upper().replace("WORD", "term")
+    rows = [(7, PROSE, 1, "a"), (7, PROSE, 1, "a"), (None, PROSE, 1, "a"), (3, PROSE + " end", 1, "b"), (None, other, 1, "c"),
+            (None, other, 1, "c"), (None, "alone without an id", 1, "d"), (5, "", 1, "e"), (5, "", 1, "e"), (6, None, 1, "f")]
+    kept = minhash.without_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert kept.columns == ["doc_id", "text", "length", "spans"]
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[i] for i in (3, 4, 6, 7, 9)])
+    assert minhash.without_near_duplicates(empty).count() == 0
+
+
 def test_repeated_strings_go_from_all_places(docs, empty):
     data = [(text or "").encode() for text in TEXTS]
     count = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
