@@ -68,9 +68,13 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class ByteNetwork:
-    """``weights``: filters by place and byte, their bias, the chunk layer and the output layer."""
+    """``weights``: filters by place and byte, their bias, the chunk layer and the output layer.
+
+    ``trained`` tells whether these were fitted to any text.
+    """
 
     def __init__(self, seed: int = 0):
+        self.trained = False
         random = np.random.default_rng(seed)
         shapes = [(WIDTH, 256, FILTERS), (FILTERS,), (FILTERS, HIDDEN), (HIDDEN,), (HIDDEN,), (1,)]
         scales = [0.1, 0, FILTERS**-0.5, 0, HIDDEN**-0.5, 0]
@@ -126,6 +130,7 @@ class ByteNetwork:
 
     def fit(self, texts_: list[str], labels: np.ndarray, epochs: int = EPOCHS, seed: int = 0) -> ByteNetwork:
         """Trains with Adam on the logistic loss."""
+        self.trained = self.trained or len(texts_) > 0
         random = np.random.default_rng(seed)
         first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
         step = 0

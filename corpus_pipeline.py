@@ -24,8 +24,10 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects; without labelled texts to learn from, none."""
     network = quality.train(docs, table(spark, folder, "labels"))
+    if not network.trained:
+        return docs.select(*COLUMNS)
     return quality.score(docs, network).where(F.col("score") >= quality.GOOD).select(*COLUMNS)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chargevol.llm import bpe, line_dedup, minhash, packing, quality, secrets, suffixes
 
 SCHEMA = "doc_id long, text string, length long, spans string"
@@ -179,3 +180,11 @@ def test_quality_is_learned_and_holds_for_other_texts(spark, sf01):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 100_000)], "doc_id long, text string")
     network = quality.train(documents, labels.limit(0))
     assert all(0 <= r.score <= 1 for r in quality.score(odd, network).collect())
+
+
+def test_without_labelled_texts_no_document_is_rejected(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "web", 6) for i in range(9)], schema)
+    spark.createDataFrame([(i, None) for i in range(9)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.good_documents(spark, docs, str(tmp_path))
+    assert sorted(kept.collect()) == sorted(docs.collect())
