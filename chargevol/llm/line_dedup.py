@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.llm.tables import row_key, stage, table, texts
-from chargevol.operators.lookups import bounded_broadcast
 
 MIN_DOCUMENTS = 10
 
@@ -30,9 +29,6 @@ SHARD_LINES = 65_536
 # Filters are shipped to the executors up to this size together. Beyond it, every line goes to the exact table.
 FILTER_BYTES_LIMIT = 128 << 20
 
-# Most documents with common lines whose line numbers are shipped to every executor.
-DROPPED_ROW_LIMIT = 500_000
-
 # Parts into which the documents of one common line are dealt for the look-up.
 LOOKUP_PARTS = 16
 
@@ -229,6 +225,7 @@ def drop_common_lines(docs: DataFrame, keyed: DataFrame, index: LineIndex) -> Da
     that share a ``doc_id`` are judged row by row.
     """
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).drop("n_lines", "n_dropped")
+    whole = F.col("doc.text")
     lines = keyed.select("row_key", F.posexplode("keys").alias("line", "key"))
     lines = lines.where(F.col("key").isNotNull()).where(_may_be_common(docs.sparkSession, index))
     # One line may be in most documents: its rows are dealt over several parts, each with a copy of its count.
@@ -238,20 +235,21 @@ def drop_common_lines(docs: DataFrame, keyed: DataFrame, index: LineIndex) -> Da
     )
     dropped = lines.join(common, ["key", "part"]).groupBy("row_key").agg(F.collect_set("line").alias("dropped_lines"))
 
-    # Without a shuffle of all texts, as long as the documents with common lines are few enough.
-    dropped = bounded_broadcast(stage(dropped, "dropped-lines"), DROPPED_ROW_LIMIT)
+    # Spark sees the size of the written table, and ships it to all tasks only if it is small.
+    dropped = stage(dropped, "dropped-lines")
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
         return F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n")
 
     # The text is split once, as the only element that the outer function sees.
-    cleaned = F.element_at(F.transform(F.array(F.split("text", "\n")), rest), 1)
+    cleaned = F.element_at(F.transform(F.array(F.split(whole, "\n")), rest), 1)
     some = F.col("dropped_lines").isNotNull()
-    joined = docs.withColumn("row_key", row_key()).join(dropped, "row_key", "left")
+    # The given columns stay together in one, so none of theirs can clash with those added here.
+    joined = docs.select(row_key().alias("row_key"), F.struct("*").alias("doc")).join(dropped, "row_key", "left")
     return joined.select(
-        *[F.when(some, cleaned).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+        *[F.when(some, cleaned).otherwise(whole).alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns],
+        F.size(F.split(whole, "\n")).cast("long").alias("n_lines"),
         F.when(some, F.size("dropped_lines")).otherwise(0).cast("long").alias("n_dropped"),
     )
 

@@ -125,15 +125,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, items_per_task: int
     """Places pieces into sequences of at most ``capacity``: adds ``sequence_id`` and ``offset``.
 
     ``pieces`` has a ``length`` from 1 to ``capacity`` and any other columns but
-    ``open``, ``sequence_id`` and ``offset``.  Each row is packed once, repeated
-    rows too.  An empty table gives an empty one.
+    ``sequence_id`` and ``offset``.  Only lengths are packed; the other columns are joined
+    to the result.  Each row is packed once, repeated rows too.  An empty table gives an empty one.
     """
-    spark = pieces.sparkSession
-    rows = stage(
-        pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}), "pieces"
-    )
-    schema = rows.withColumn("open", F.lit(True)).schema
-    done, level, items = [], 0, rows.count()
+    given = stage(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("piece")), "pieces")
+    nowhere = F.lit(0).cast("long").alias("offset")
+    rows = given.select("item", F.col("piece.length").cast("long").alias("length"), F.col("item").alias("sequence_id"), nowhere)
+    schema = "item long, length long, sequence_id long, offset long, open boolean"
+    done, level, items = [], 0, given.count()
     while True:
         tasks = -(-items // items_per_task) or 1
         last = tasks == 1
@@ -144,10 +143,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, items_per_task: int
             break
         rows, level = packed.where("open").drop("open"), level + 1
         items = rows.select("sequence_id").distinct().count()
-    out = done[0]
+    placed = done[0]
     for more in done[1:]:
-        out = out.unionByName(more)
-    return out
+        placed = placed.unionByName(more)
+    return given.join(placed, "item").select("piece.*", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -282,7 +282,8 @@ def _shares(books: np.ndarray):
                 np.add.at(number, nearest, 1)
                 np.add.at(total, nearest, trees.points[points])
         used = np.flatnonzero(number)
-        yield pd.DataFrame({"entry": used, "number": number[used], "total": list(total[used])})
+        if len(used):
+            yield pd.DataFrame({"entry": used, "number": number[used], "total": list(total[used])})
 
     return run
 

@@ -139,15 +139,17 @@ def find_secrets(docs: DataFrame, parts: tuple[Part, ...] = PARTS, scope: int =
 def without_secrets(docs: DataFrame, mark: str = "[removed]") -> DataFrame:
     """The documents with ``mark`` in place of each reported part; their other columns are kept."""
     spans = find_secrets(docs).where(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"])
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce("doc.text", F.lit(""))
     between = F.transform(
         "spans", lambda s: F.when(s.start >= s.after, F.concat(F.substring(text, s.after + 1, s.start - s.after), F.lit(mark)))
         .otherwise("")
     )
     last = F.array_max(F.transform("spans", lambda s: s.end))
     cleaned = F.concat(F.array_join(between, ""), F.substring(text, last + 1, F.length(text)))
-    joined = docs.withColumn("text", text).withColumn("row_key", row_key()).join(spans, "row_key", "left")
-    return joined.withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(cleaned)).select(docs.columns)
+    # The given columns stay together in one, so none of theirs can clash with those added here.
+    joined = docs.select(row_key().alias("row_key"), F.struct("*").alias("doc")).join(spans, "row_key", "left")
+    cleaned = F.when(F.col("spans").isNull(), text).otherwise(cleaned).alias("text")
+    return joined.select(*[cleaned if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def _written(spans: Column) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,8 +25,8 @@ TAIL_MARKS = ".,;:!?*%$&#|)"
 # Known words a task keeps, about 200 bytes each; a full table starts anew.
 KNOWN_WORDS = 500_000
 
-# Words looked at together, about 20 bytes each. The more there are, the more of them are equal.
-SLICE_WORDS = 3_000_000
+# Bytes of words looked at together, and what each word takes besides. The more there are, the more of them are equal.
+SLICE_BYTES, WORD_BYTES = 12_000_000, 16
 
 # White space in any tokenizer's sense. A single space between two other characters starts a piece.
 _SPACE = r"\s\x0b\x1c-\x1f\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -123,11 +124,13 @@ def ids_by_position(words: pa.ListArray, known: WordTable) -> tuple[np.ndarray,
     return ids, starts[ends.astype("int64")]
 
 
-def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_WORDS) -> Iterator[pa.RecordBatch]:
-    """Batches whose ``words`` hold at most ``most`` words together, or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches whose ``words`` take at most ``most`` bytes together, or a single row."""
     for batch in batches:
-        counts = batch.column("words").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(counts, dtype="int64")
+        words = batch.column("words")
+        sizes = pc.binary_length(words.flatten()).to_numpy(zero_copy_only=False).astype("int64") + WORD_BYTES
+        rows = np.cumsum(words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype="int64")
+        ends = np.r_[0, np.cumsum(sizes)][rows]
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
