@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.llm import tokens
-from chargevol.llm.tables import table, texts
+from chargevol.llm.tables import stage, table, texts
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -77,9 +77,12 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded and decoded again, as token counts and digests of both."""
+    """Every document encoded and decoded again, as token counts and digests of both.
+
+    The ids are written in between, so that no task needs workers for both at once.
+    """
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = decode(encode(table(spark, folder, "documents"), file), file)
+    coded = decode(stage(encode(table(spark, folder, "documents"), file), "token-ids"), file)
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

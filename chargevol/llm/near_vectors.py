@@ -37,7 +37,7 @@ BLOCKS = 4
 STEPS = 512
 
 # Vectors of a slab that a task compares with as many others, and those it looks at together.
-PART_ROWS, ROWS_AT_ONCE = 8192, 1024
+PART_ROWS, ROWS_AT_ONCE = 32_768, 512
 
 # Parts that the copies of one vector are dealt into.
 SALTS = 32
@@ -112,9 +112,15 @@ class Blocks:
         )
 
 
-def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Squared distances between rows of whole numbers, exactly."""
-    return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
+def _within(turned: np.ndarray, allowed: float):
+    """Tells whether rows are within a squared distance of others, in one product of matrices.
+
+    Half the squares take part as two more components.  All sums are exact, in any order.
+    """
+    half, ones = (turned * turned).sum(axis=1, keepdims=True) / 2, np.ones((len(turned), 1), "float32")
+    left, right = np.hstack([turned, -half, ones]), np.hstack([turned, ones, -half])
+    least = np.float32(-allowed / 2)
+    return lambda one, two: left[one] @ right[two].T >= least
 
 
 def spanning(links: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,23 +141,27 @@ def _compare(blocks: Blocks, alike: float):
         turned, whole = V.matrix(rows["turned"], "float32"), unit(rows["embedding"])
         ids, copies, own = (rows[c].to_numpy() for c in ("vec_id", "copies", "own"))
         left, right = (np.flatnonzero(rows["part"] == p) for p in (first, second))
+        within = [_within(turned[:, a:z], blocks.allowed[b]) for b, (a, z) in enumerate(blocks.spans()[:block + 1])]
         number, ends = np.zeros(len(rows), "int64"), []
         for start in range(0, len(left), ROWS_AT_ONCE):
             some = left[start:start + ROWS_AT_ONCE]
-            near = own[some][:, None] | own[right]
+            others = right[start:] if first == second else right
+            near = within[block](some, others)
+            if first == second:
+                near[:, :len(some)] &= np.tri(len(some), k=-1, dtype=bool).T
+            one, two = some[near.any(axis=1)], others[near.any(axis=0)]
+            # Only candidates' rows and columns are left. Pairs of visitors and of earlier blocks are found elsewhere.
+            links = whole[one] @ whole[two].T >= alike
+            links &= own[one][:, None] | own[two]
+            links &= within[block](one, two)
             if first == second:
-                near &= some[:, None] < right
-            for b, (a, z) in reversed(list(enumerate(blocks.spans()[:block + 1]))):
-                if not near.any():
-                    break
-                within = _squares(turned[some, a:z], turned[right, a:z]) <= blocks.allowed[b]
-                near &= within if b == block else ~within
-            i, j = near.any(axis=1), near.any(axis=0)
-            links = near[np.ix_(i, j)] & (whole[some[i]] @ whole[right[j]].T >= alike)
+                links &= one[:, None] < two
+            for earlier in within[:block]:
+                links &= ~earlier(one, two)
             if links.any():
-                np.add.at(number, some[i], links @ copies[right[j]])
-                np.add.at(number, right[j], copies[some[i]] @ links)
-                ends.append(np.stack(spanning(links, ids[some[i]], ids[right[j]])))
+                np.add.at(number, one, links @ copies[two])
+                np.add.at(number, two, copies[one] @ links)
+                ends.append(np.stack(spanning(links, ids[one], ids[two])))
         linked = np.flatnonzero(number)
         a, b = np.concatenate(ends, axis=1) if ends else np.zeros((2, 0), "int64")
         return pd.DataFrame({
