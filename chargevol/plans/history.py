@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.functions.dates import month_start_of_label, strict_upload_date
-from chargevol.layouts import HISTORY_COLUMNS, HISTORY_SCHEMA, UPLOAD_COLUMNS
+from chargevol.layouts import HISTORY_COLUMNS, HISTORY_PARTITIONS, HISTORY_SCHEMA, UPLOAD_COLUMNS
 from chargevol.plans import sql_fragments as sql
 
-_PARTITION_VALUE = re.compile(r"^[A-Za-z0-9_]+$")
+_PARTITION_VALUE = re.compile(r"^[A-Za-z0-9_-]+$")
 
 
 def read_history(
@@ -142,6 +142,37 @@ def double_publishes(history: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(history: DataFrame) -> DataFrame:
+    """The history with every batch that was published several times held once.
+
+    A batch was published as often as divides the copies of each of its distinct rows.  Equal
+    rows within one publish are legitimate and stay repeated.
+    """
+    rows = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    counts = rows.select(*HISTORY_PARTITIONS, "copies").distinct()
+    # The number of publishes divides the least number of copies, so only its divisors are tried.
+    least = rows.groupBy(*HISTORY_PARTITIONS).agg(F.min("copies").alias("least")).withColumn(
+        "publishes", F.explode(F.sequence(F.lit(1).cast("long"), "least"))
+    ).where(F.col("least") % F.col("publishes") == 0)
+    fitting = counts.join(least, list(HISTORY_PARTITIONS)).groupBy(*HISTORY_PARTITIONS, "publishes").agg(
+        F.bool_and(F.col("copies") % F.col("publishes") == 0).alias("fits")
+    )
+    times = fitting.where("fits").groupBy(*HISTORY_PARTITIONS).agg(F.max("publishes").alias("publishes"))
+    kept = rows.join(times, list(HISTORY_PARTITIONS)).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), (F.col("copies") / F.col("publishes")).cast("long")))
+    )
+    return kept.select(*HISTORY_COLUMNS)
+
+
+def repair_history(spark: SparkSession, path: str, repaired_path: str) -> DataFrame:
+    """Write the history without repeated publishes to a new folder, and return it as stored.
+
+    The old history is not touched, so a stop at any point leaves every batch as it was.
+    """
+    seed_history(without_repeats(read_history(spark, path)), repaired_path)
+    return read_history(spark, repaired_path)
+
+
 def history_double_publishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches of the stored history that look published more than once."""
     return double_publishes(spark.read.parquet(f"{tables_dir.rstrip('/')}/volume_history.parquet"))

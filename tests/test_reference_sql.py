@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from chargevol.plans import analytics, audits, batch, corrections, export, feed_reports, history, review
+from chargevol.plans import (
+    analytics, audits, batch, corrections, export, feed_reports, history, patients, review, suggestions,
+)
 from tests.compare import assert_same_bag, duck
 
 QUERIES = {
@@ -27,6 +29,8 @@ QUERIES = {
     "upload_file_names": (export.upload_file_names, export.UPLOAD_FILE_NAMES_SQL),
     "history_batch_summary": (history.history_batch_summary, history.HISTORY_BATCH_SUMMARY_SQL),
     "history_missing_days": (history.history_missing_days, history.HISTORY_MISSING_DAYS_SQL),
+    "patient_visits": (patients.patient_visits, patients.PATIENT_VISITS_SQL),
+    "identifier_suggestions": (suggestions.identifier_suggestions, suggestions.IDENTIFIER_SUGGESTIONS_SQL),
     "history_double_publishes": (
         history.history_double_publishes, history.HISTORY_DOUBLE_PUBLISHES_SQL,
     ),
