@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from chargevol.plans.batch import run_batch
 from chargevol.plans.presets import DEFAULT_PRESETS
+from chargevol.sources.extracts import PERIOD_NAMES
 from chargevol.sources.files import BatchFiles, FileTables
 from chargevol.sources.tables import Tables
 
@@ -30,6 +31,13 @@ def parse_args(argv):
     parser.add_argument("--charges", help="charge extract CSV file or folder")
     parser.add_argument("--or-extract", help="operating-room extract CSV file or folder")
     parser.add_argument("--monthly", help="folder of monthly extracts of both kinds, picked by --label")
+    parser.add_argument(
+        "--monthly-names", nargs=2, default=PERIOD_NAMES, metavar=("CHARGES", "OR"),
+        help="names of both extracts below the --monthly folder, with {label} for the label",
+    )
+    parser.add_argument(
+        "--original-headers", action="store_true", help="find extract columns by the names they were delivered with"
+    )
     parser.add_argument("--cdm-csv", help="prefixed charge master CSV")
     parser.add_argument("--cdm-workbooks", help="folder of charge-master workbooks")
     parser.add_argument("--mapping-workbooks", help="folder with one workbook per mapping table")
@@ -69,10 +77,11 @@ def main(argv=None, spark: SparkSession | None = None) -> dict[str, str]:
                 cdm_workbooks=args.cdm_workbooks,
                 mapping_workbooks=args.mapping_workbooks,
                 multi_line=not args.split_csv,
+                original_headers=args.original_headers,
             ),
         )
         if args.monthly:
-            tables = tables.for_period(args.monthly, args.label)
+            tables = tables.for_period(args.monthly, args.label, tuple(args.monthly_names))
     result = run_batch(
         tables, args.history, args.uploads, args.label, tuple(args.feeds), args.mode,
         line_sep="\r\n" if args.crlf else "\n",

@@ -36,7 +36,7 @@ from chargevol.plans.presets import (
 )
 from chargevol.plans import sql_fragments as sql
 from chargevol.session import HadoopFiles, new_work_dir, stage, staged
-from chargevol.sources.extracts import complete_periods
+from chargevol.sources.extracts import PERIOD_NAMES, complete_periods
 from chargevol.sources.files import FileTables
 from chargevol.sources.tables import Tables
 
@@ -172,20 +172,29 @@ def stage_rows(rows: DataFrame) -> DataFrame:
     return stage(rows, "upload-rows")
 
 
-def write_feed_rows(t: Tables, feeds_to_run: tuple[str, ...], presets: Presets = DEFAULT_PRESETS) -> str:
-    """Write the feeds' upload rows to a new folder in the shared one and return its path.
+def write_feed_rows(
+    t: Tables | dict[str, Tables], feeds_to_run: tuple[str, ...], presets: Presets = DEFAULT_PRESETS
+) -> tuple[str, SparkSession]:
+    """Write the feeds' upload rows to a new folder in the shared one; returns its path and the session.
 
-    The charge combinations that several feeds share are deleted as soon as the rows are written.
+    ``t`` may give each feed tables of its own.  The charge combinations that several feeds share are
+    deleted as soon as the rows are written.
     """
-    extract = t.charge_detail
-    path = new_work_dir(extract.sparkSession, "staged-upload-rows")
-    with ExitStack() as kept:
-        combos = None
-        if len(feeds_to_run) > 1:
-            counted = charge_combos(charge_lines(extract), presets.nuclear_medicine)
-            combos = kept.enter_context(staged(counted, "charge-combos"))
-        feed_rows(t, feeds_to_run, combos, presets).write.parquet(path)
-    return path
+    tables = t if isinstance(t, dict) else dict.fromkeys(feeds_to_run, t)
+    lacking = [feed for feed in feeds_to_run if feed not in tables]
+    if lacking:
+        raise ValueError(f"no tables given for {lacking}")
+    path = None
+    for own in {id(tables[feed]): tables[feed] for feed in feeds_to_run}.values():
+        extract, own_feeds = own.charge_detail, tuple(feed for feed in feeds_to_run if tables[feed] is own)
+        path = path or new_work_dir(extract.sparkSession, "staged-upload-rows")
+        with ExitStack() as kept:
+            combos = None
+            if len(own_feeds) > 1:
+                counted = charge_combos(charge_lines(extract), presets.nuclear_medicine)
+                combos = kept.enter_context(staged(counted, "charge-combos"))
+            feed_rows(own, own_feeds, combos, presets).write.mode("append").parquet(path)
+    return path, extract.sparkSession
 
 
 @dataclass
@@ -230,7 +239,7 @@ def publish_feed(
 
 
 def run_batch(
-    t: Tables,
+    t: Tables | dict[str, Tables],
     history_path: str,
     upload_dir: str,
     batch_label: str = BATCH_LABEL,
@@ -249,12 +258,13 @@ def run_batch(
     leaves every batch exactly once.  ``presets`` carries every feed's
     settings; ``line_sep`` ends the upload files' lines (e.g. "\\r\\n");
     ``prefixes`` holds the start of the upload files' names by feed.
+    ``t`` may also be a dictionary that gives each feed the tables of its own site.
     Close the result when its rows are no longer needed.
     """
     feeds_to_run = presets.names if feeds_to_run is None else feeds_to_run
     specs = upload_files(presets, prefixes)
-    path = write_feed_rows(t, feeds_to_run, presets)
-    staged_rows = t.charge_detail.sparkSession.read.parquet(path)
+    path, spark = write_feed_rows(t, feeds_to_run, presets)
+    staged_rows = spark.read.parquet(path)
     files = {}
     for feed in feeds_to_run:
         rows = staged_rows.where(F.col("feed") == feed).drop("feed")
@@ -266,16 +276,17 @@ def run_batch(
 
 
 def rebuild_history(
-    tables: FileTables, folder: str, history_path: str, presets: Presets = DEFAULT_PRESETS
+    tables: FileTables, folder: str, history_path: str, presets: Presets = DEFAULT_PRESETS,
+    names: tuple[str, str] = PERIOD_NAMES,
 ) -> list[str]:
     """Publish one batch per period of a folder of monthly extracts; returns the periods' labels.
 
     Only periods with both extracts are rebuilt.  Each replaces its own partitions of the
     history, so the order of periods and repeated runs make no difference.
     """
-    labels = complete_periods(tables.spark, folder)
+    labels = complete_periods(tables.spark, folder, names)
     for label in labels:
-        path = write_feed_rows(tables.for_period(folder, label), presets.names, presets)
+        path, _ = write_feed_rows(tables.for_period(folder, label, names), presets.names, presets)
         rows = tables.spark.read.parquet(path)
         for feed in presets.names:
             publish_batch(rows.where(F.col("feed") == feed), history_path, feed, label)

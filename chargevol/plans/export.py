@@ -10,8 +10,8 @@ Three layouts exist:
   running number leading every row.
 
 Text is quoted, the volume is bare digits and a missing value is the bare
-letters NA.  Lines are numbered in a distributed way and the file is written
-by one task (a file is one stream), from the aggregate only.
+letters NA.  Lines are numbered in a distributed way, written in parallel as
+ranges of the file, and joined by the file system.
 """
 
 from __future__ import annotations
@@ -94,24 +94,26 @@ def quoted_literal(value: str, escape: str) -> str:
 def write_lines_file(lines: DataFrame, target: str, line_sep: str = "\n") -> str:
     """Write ``(line_no, line)`` rows as one text file named ``target``, in order.
 
-    The lines go to a staging folder beside the target and the single part
-    file is then renamed over the target, so a rerun rewrites the same file.
+    Ranges of lines are written in parallel to a staging folder beside the target.  The file
+    system then joins them, and the result is renamed over the target, so a rerun rewrites the same file.
     """
     spark: SparkSession = lines.sparkSession
     files = HadoopFiles(spark)
     folder, _, name = target.rstrip("/").rpartition("/")
     staging = f"{folder}/_staging-{name}-{spark.sparkContext.applicationId}"
     (
-        lines.repartition(1)
+        lines.repartitionByRange("line_no")
         .sortWithinPartitions("line_no")
         .select("line")
         .write.mode("overwrite")
         .option("lineSep", line_sep)
         .text(staging)
     )
+    # Part files are numbered in the order of their ranges.
     parts = [n for n in files.list_names(staging) if n.startswith("part-")]
+    parts.sort(key=lambda part: int(part.split("-")[1]))
     if parts:
-        files.move_replacing(f"{staging}/{parts[0]}", target)
+        files.join([f"{staging}/{part}" for part in parts], target)
     else:
         files.create_empty(target)
     files.remove_own(staging)

@@ -84,6 +84,34 @@ class HadoopFiles:
         options[0] = rename.OVERWRITE
         fc.rename(self._path(src), dst_path, options)
 
+    def join(self, parts: list[str], target: str) -> None:
+        """Make one file of ``parts``, in order, replacing ``target``; the parts may be used up.
+
+        File systems that can link files together (HDFS) do so without reading them.  For others the
+        bytes are copied one after the other through a small buffer.
+        """
+        first = parts[0]
+        fs = self._fs(first)
+        if len(parts) > 1 and fs.hasPathCapability(self._path(first), "fs.capability.paths.concat"):
+            rest = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+            for i, part in enumerate(parts[1:]):
+                rest[i] = self._path(part)
+            fs.concat(self._path(first), rest)
+        elif len(parts) > 1:
+            joined = f"{first}.joined"
+            out = fs.create(self._path(joined), True)
+            try:
+                for part in parts:
+                    source = fs.open(self._path(part))
+                    try:
+                        self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, self._conf, False)
+                    finally:
+                        source.close()
+            finally:
+                out.close()
+            first = joined
+        self.move_replacing(first, target)
+
     def make_dirs(self, folder: str) -> None:
         self._fs(folder).mkdirs(self._path(folder))
 

@@ -20,9 +20,11 @@ from chargevol.functions.dates import MONTH_ABBREVIATIONS
 from chargevol.functions.text import csv_token
 from chargevol.layouts import CDM_CSV_COLUMNS, CHARGE_COLUMNS, OR_COLUMNS, text_schema
 from chargevol.session import HadoopFiles
+from chargevol.sources.workbooks import normalise_name
 
-# How the names of monthly extract files start, and the label of rows without a valid date.
-CHARGE_PREFIX, OR_PREFIX = "CHARGES_", "OR_"
+# Names of monthly extract files, and the label of rows without a valid date.
+CHARGE_PREFIX = "CHARGES_"
+PERIOD_NAMES = (f"{CHARGE_PREFIX}{{label}}.csv", "OR_{label}.csv")
 UNDATED = "UNDATED"
 
 
@@ -35,13 +37,17 @@ def read_text_csv(
     mode: str = "FAILFAST",
     path_glob: str | None = None,
     file_name: str | None = None,
+    line_sep: str = "\n",
+    check_names: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header as all-text columns.
 
     ``header`` lists the names the files' header lines must carry (default:
     ``columns``); the result's columns are renamed to ``columns`` by position.
     An empty field becomes "" and the bare token NA becomes null.  With
-    ``file_name`` set, a column of that name holds each row's file name.
+    ``file_name`` set, a column of that name holds each row's file name.  ``line_sep``
+    ends the lines of files that are split.  Without ``check_names``, only the number
+    of columns is checked.
     """
     expected = list(header or columns)
     if len(expected) != len(columns):
@@ -49,7 +55,7 @@ def read_text_csv(
     reader = (
         spark.read.schema(text_schema(expected))
         .option("header", True)
-        .option("enforceSchema", False)
+        .option("enforceSchema", not check_names)
         # Columns a query leaves out would otherwise escape the header and width checks.
         .option("columnPruning", False)
         .option("multiLine", multi_line)
@@ -59,7 +65,7 @@ def read_text_csv(
     )
     if not multi_line:
         # A lone CR belongs to a value; only LF ends a line.
-        reader = reader.option("lineSep", "\n")
+        reader = reader.option("lineSep", line_sep)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
@@ -69,6 +75,36 @@ def read_text_csv(
     return raw.select(*cols)
 
 
+def read_original_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], by_position: Sequence[str] = (), multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files under the headers they were delivered with.
+
+    Columns are found by name, whatever its case and spacing (``Pat Type`` is ``pat_type``), and those of
+    ``by_position`` by their place in ``columns``.  Further columns are left out.  All files must have
+    the same header; one with repeated or empty names can only be read by itself.  Lines may end with CR LF.
+    """
+    first = spark.read.option("quote", '"').option("escape", '"').csv(path).first()
+    if first is None:
+        raise ValueError(f"no header in {path}")
+    names = [name or "" for name in first]
+    found = [normalise_name(name) for name in names]
+    places = {c: columns.index(c) if c in by_position else found.index(c) for c in columns if c in by_position or c in found}
+    missing = [c for c in columns if places.get(c, len(names)) >= len(names)]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    numbered = [f"c{i}" for i in range(len(names))]
+    unique = "" not in names and len({name.lower() for name in names}) == len(names)
+    if not unique and len(spark.read.text(path).inputFiles()) > 1:
+        raise ValueError(f"files of {path} can't be read together: their header repeats names")
+    ends = spark.read.option("lineSep", "\n").text(path).first()[0]
+    rows = read_text_csv(
+        spark, path, numbered, names if unique else numbered, multi_line,
+        line_sep="\r\n" if ends.endswith("\r") else "\n", check_names=unique,
+    )
+    return rows.select(*[F.col(numbered[places[c]]).alias(c) for c in columns])
+
+
 def read_charge_extract(spark: SparkSession, paths, header=None, **options) -> DataFrame:
     """The 21-column charge extract; the charge slots are columns 10-17."""
     return read_text_csv(spark, paths, CHARGE_COLUMNS, header, **options)
@@ -89,16 +125,19 @@ def is_month(label: str) -> bool:
     return label[:3] in MONTH_ABBREVIATIONS and re.fullmatch("[0-9]{4}", label[3:]) is not None
 
 
-def period_file_name(prefix: str, label: str) -> str:
-    """File name of one period's extract, e.g. CHARGES_JAN2026.csv."""
+def period_file_name(pattern: str, label: str) -> str:
+    """File name of one period's extract, e.g. CHARGES_JAN2026.csv for CHARGES_{label}.csv."""
     if label != UNDATED and not is_month(label):
         raise ValueError(f"not a period label: {label!r}")
-    return f"{prefix}{label}.csv"
+    return pattern.replace("{label}", label)
 
 
-def period_files(spark: SparkSession, folder: str, label: str) -> tuple[str, str]:
-    """Paths of one period's charge extract and operating-room extract; both must be there."""
-    paths = tuple(f"{folder.rstrip('/')}/{period_file_name(p, label)}" for p in (CHARGE_PREFIX, OR_PREFIX))
+def period_files(spark: SparkSession, folder: str, label: str, names: tuple[str, str] = PERIOD_NAMES) -> tuple[str, str]:
+    """Paths of one period's charge extract and operating-room extract; both must be there.
+
+    ``names`` are their names below ``folder``, with ``{label}`` for the period's label.
+    """
+    paths = tuple(f"{folder.rstrip('/')}/{period_file_name(name, label)}" for name in names)
     files = HadoopFiles(spark)
     missing = [path for path in paths if not files.exists(path)]
     if missing:
@@ -106,11 +145,15 @@ def period_files(spark: SparkSession, folder: str, label: str) -> tuple[str, str
     return paths
 
 
-def complete_periods(spark: SparkSession, folder: str) -> list[str]:
+def complete_periods(spark: SparkSession, folder: str, names: tuple[str, str] = PERIOD_NAMES) -> list[str]:
     """Labels of the months for which a folder holds both extracts."""
-    names = set(HadoopFiles(spark).list_names(folder))
-    labels = {n[len(CHARGE_PREFIX):-len(".csv")] for n in names if n.startswith(CHARGE_PREFIX) and n.endswith(".csv")}
-    return sorted(label for label in labels if is_month(label) and period_file_name(OR_PREFIX, label) in names)
+    files, labels = HadoopFiles(spark), []
+    for name in names:
+        below, _, pattern = f"{folder.rstrip('/')}/{name}".rpartition("/")
+        start, end = pattern.split("{label}")
+        there = files.list_names(below) if files.exists(below) else []
+        labels.append({n[len(start):len(n) - len(end)] for n in there if n.startswith(start) and n.endswith(end)})
+    return sorted(label for label in labels[0] & labels[1] if is_month(label))
 
 
 def read_period_extract(
@@ -122,7 +165,7 @@ def read_period_extract(
     not filtered by date.  ``period_label`` comes from the file name.
     """
     df = read_text_csv(
-        spark, folder, CHARGE_COLUMNS, header, path_glob=period_file_name(prefix, label),
+        spark, folder, CHARGE_COLUMNS, header, path_glob=period_file_name(f"{prefix}{{label}}.csv", label),
         file_name="source_file", **options,
     )
     pattern = "^" + re.escape(prefix) + r"(.*)\.csv$"

@@ -14,9 +14,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargevol.layouts import CDM_MASTER_COLUMNS, MAPPING_TABLES
+from chargevol.layouts import CDM_JOIN_COLUMNS, CHARGE_COLUMNS, MAPPING_TABLES, OR_COLUMNS, SLOT_COLUMNS
 from chargevol.session import stage
-from chargevol.sources.extracts import period_files, read_cdm_csv, read_charge_extract, read_or_extract
+from chargevol.sources.extracts import (
+    PERIOD_NAMES,
+    period_files,
+    read_cdm_csv,
+    read_charge_extract,
+    read_or_extract,
+    read_original_csv,
+)
 from chargevol.sources.workbooks import read_mapping_workbooks, read_workbook_table
 
 
@@ -30,6 +37,8 @@ class BatchFiles:
     workbook per mapping table, named after it (``pat_map.xlsx`` ...).
     ``multi_line`` parses each CSV file whole so quoted values may hold line
     breaks; set it to False for extracts without them, so large files split.
+    With ``original_headers`` the two extracts keep the headers of the system that delivers them:
+    charge slots are found by position and all other columns by name.
     """
 
     charge_extract: str | tuple[str, ...] | None = None
@@ -38,6 +47,7 @@ class BatchFiles:
     cdm_workbooks: str | None = None
     mapping_workbooks: str | None = None
     multi_line: bool = True
+    original_headers: bool = False
 
 
 class FileTables:
@@ -52,12 +62,12 @@ class FileTables:
         self.spark = spark
         self.files = files
 
-    def for_period(self, folder: str, label: str) -> FileTables:
-        """The tables of one month's batch: its two extracts in ``folder``, and the same lookups.
+    def for_period(self, folder: str, label: str, names: tuple[str, str] = PERIOD_NAMES) -> FileTables:
+        """The tables of one month's batch: its two extracts below ``folder``, and the same lookups.
 
         Fails if either extract is missing.  Workbooks are decoded once for all periods.
         """
-        charges, operating_room = period_files(self.spark, folder, label)
+        charges, operating_room = period_files(self.spark, folder, label, names)
         own = FileTables(self.spark, replace(self.files, charge_extract=charges, or_extract=operating_room))
         if self.files.cdm_workbooks:
             own.cdm_master = self.cdm_master
@@ -73,11 +83,15 @@ class FileTables:
     @cached_property
     def charge_detail(self) -> DataFrame:
         path = self._need(self.files.charge_extract, "charge extract")
+        if self.files.original_headers:
+            return read_original_csv(self.spark, path, CHARGE_COLUMNS, SLOT_COLUMNS, self.files.multi_line)
         return read_charge_extract(self.spark, path, multi_line=self.files.multi_line)
 
     @cached_property
     def or_diagnostic(self) -> DataFrame:
         path = self._need(self.files.or_extract, "OR extract")
+        if self.files.original_headers:
+            return read_original_csv(self.spark, path, OR_COLUMNS, (), self.files.multi_line)
         return read_or_extract(self.spark, path, multi_line=self.files.multi_line)
 
     @cached_property
@@ -87,8 +101,9 @@ class FileTables:
 
     @cached_property
     def cdm_master(self) -> DataFrame:
+        """The columns of the charge master that feeds use; workbooks may lack the others."""
         path = self._need(self.files.cdm_workbooks, "charge-master workbooks")
-        return stage(read_workbook_table(self.spark, path, CDM_MASTER_COLUMNS), "cdm-master")
+        return stage(read_workbook_table(self.spark, path, CDM_JOIN_COLUMNS), "cdm-master")
 
     @cached_property
     def mappings(self) -> DataFrame:

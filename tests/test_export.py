@@ -54,3 +54,17 @@ def test_file_is_written_in_order_and_rewritten(spark, work_dir):
         text = fh.read().splitlines()
     assert text == [f"line {i}" for i in range(1, 2001)]
     assert sorted(os.listdir(work_dir)) in (["upload.csv"], [".upload.csv.crc", "upload.csv"])
+
+
+def test_ranges_written_in_parallel_make_one_ordered_file(spark, work_dir):
+    lines = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("line_no"), F.lit("x").alias("line"))
+    lines = lines.withColumn("line", F.concat("line", F.col("line_no").cast("string"))).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_lines_file(lines, f"{work_dir}/out.csv", "\r\n")
+        write_lines_file(lines, f"{work_dir}/out.csv", "\r\n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with open(f"{work_dir}/out.csv", newline="") as file:
+        assert file.read() == "".join(f"x{i}\r\n" for i in range(20_000))
+    assert [n for n in os.listdir(work_dir) if not n.startswith(".")] == ["out.csv"]

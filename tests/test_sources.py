@@ -6,8 +6,10 @@ import os
 
 import pytest
 
-from chargevol.layouts import CDM_MASTER_COLUMNS, CHARGE_COLUMNS
-from chargevol.sources.extracts import read_charge_extract, read_period_extract, read_text_csv
+from chargevol.layouts import CDM_MASTER_COLUMNS, CHARGE_COLUMNS, SLOT_COLUMNS
+from chargevol.sources.extracts import (
+    complete_periods, period_files, read_charge_extract, read_original_csv, read_period_extract, read_text_csv,
+)
 from chargevol.sources.workbooks import (
     decode_first_sheet,
     read_mapping_workbooks,
@@ -148,3 +150,43 @@ def test_split_reading_keeps_a_carriage_return_in_quotes(spark, tmp_path):
     path = _charge_csv(tmp_path / "x.csv", CHARGE_COLUMNS, "100\r")
     rows = read_charge_extract(spark, path, multi_line=False).select("charge_1").collect()
     assert [r.charge_1 for r in rows] == ["100\r"]
+
+
+# Made-up extracts with the headers of the delivering system.
+NAMES = {"mrn": "MRN", "pat_type": " Pat Type ", "acc": "ACC", "charge_mod_1": "Charge Mod 1"}
+
+
+def delivered(columns, unnamed=None, ends="\r\n", **values):
+    header = [f'"{NAMES.get(c, c)}"' if c not in SLOT_COLUMNS or unnamed is None else unnamed for c in columns]
+    return "".join(",".join(line) + ends for line in (header, [f'"{values.get(c, c)}"' for c in columns]))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("ends", ["\n", "\r\n"])
+@pytest.mark.parametrize("unnamed", [None, "Chg"])
+def test_original_headers_are_matched_by_name_and_slots_by_position(spark, tmp_path, multi_line, ends, unnamed):
+    swapped = [*CHARGE_COLUMNS[1:3], CHARGE_COLUMNS[0], *CHARGE_COLUMNS[3:], "further"]
+    (tmp_path / "x.csv").write_bytes(delivered(swapped, unnamed, ends, charge_mod_4="26\r").encode())
+    rows = read_original_csv(spark, str(tmp_path), CHARGE_COLUMNS, SLOT_COLUMNS, multi_line).collect()
+    assert [tuple(r) for r in rows] == [(*CHARGE_COLUMNS[:-1], "26\r")]
+
+
+def test_original_extracts_lacking_columns_or_mixing_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(delivered([c for c in CHARGE_COLUMNS if c != "acc"]))
+    with pytest.raises(ValueError, match=r"lacks the columns \['acc'"):
+        read_original_csv(spark, str(tmp_path), CHARGE_COLUMNS, SLOT_COLUMNS)
+    (tmp_path / "a.csv").write_text(delivered(CHARGE_COLUMNS, "Chg"))
+    (tmp_path / "b.csv").write_text(delivered(CHARGE_COLUMNS, "Chg"))
+    with pytest.raises(ValueError, match="repeats names"):
+        read_original_csv(spark, str(tmp_path), CHARGE_COLUMNS, SLOT_COLUMNS)
+
+
+def test_periods_are_found_by_the_sites_own_file_names(spark, tmp_path):
+    names = ("RM_DETAIL_{label}.csv", "OR Diagnostic/RM_OR Diagnostic_{label}.csv")
+    (tmp_path / "OR Diagnostic").mkdir()
+    for file in ("RM_DETAIL_JAN2026.csv", "RM_DETAIL_FEB2026.csv", "OR Diagnostic/RM_OR Diagnostic_JAN2026.csv", "RM_DETAIL_x.csv"):
+        (tmp_path / file).write_text("")
+    assert complete_periods(spark, str(tmp_path), names) == ["JAN2026"]
+    assert period_files(spark, str(tmp_path), "JAN2026", names)[1].endswith("/OR Diagnostic/RM_OR Diagnostic_JAN2026.csv")
+    with pytest.raises(FileNotFoundError, match="RM_OR Diagnostic_FEB2026"):
+        period_files(spark, str(tmp_path), "FEB2026", names)
