@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chargevol.llm import shingles
 from chargevol.llm.components import UnionFind, components
-from chargevol.llm.tables import row_key, stage, table, texts
+from chargevol.llm.tables import row_key, runs, stage, table, texts
 from chargevol.operators.lookups import bounded_broadcast
 
 # Two sets of similarity 0.75 share no band in about one case of 12,000.
@@ -43,8 +43,8 @@ def sketches(docs: DataFrame) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = shingles.numbered(BAND_SLOTS, 5000)
         for frame in frames:
-            for start in range(0, len(frame), shingles.BATCH_DOCS):
-                some = frame.iloc[start:start + shingles.BATCH_DOCS]
+            for part in runs(frame["text"].tolist(), shingles.BATCH_DOCS, shingles.BATCH_CHARACTERS):
+                some = frame.iloc[part]
                 owner, hashes = shingles.shingle_sets(some["text"].tolist())
                 count = np.bincount(owner, minlength=len(some))
                 digest = np.zeros((2, len(some)), "uint64")
@@ -72,8 +72,8 @@ def families(sets: DataFrame) -> DataFrame:
 def links_within(doc_ids: np.ndarray, texts_: list[str], alike: tuple[int, int] = ALIKE) -> tuple[list[int], list[int]]:
     """Links that connect all documents whose full sets are alike; not every such pair, but the same groups."""
     sets = []
-    for start in range(0, len(texts_), shingles.BATCH_DOCS):
-        some = texts_[start:start + shingles.BATCH_DOCS]
+    for run in runs(texts_, shingles.BATCH_DOCS, shingles.BATCH_CHARACTERS):
+        some = texts_[run]
         owner, hashes = shingles.shingle_sets(some)
         sets += np.split(hashes, np.cumsum(np.bincount(owner, minlength=len(some)))[:-1])
     sizes = np.array([len(s) for s in sets])

@@ -19,13 +19,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargevol.llm.tables import table, texts
+from chargevol.llm.tables import runs, table, texts
 
 WIDTH, FILTERS, HIDDEN = 5, 16, 16
 
 # Half a chunk, in bytes.
 HALF = 256
 
+# Texts and characters scored together.
+SCORED_TEXTS, SCORED_CHARACTERS = 200, 400_000
+
 # The sample a model learns from: so many texts of at most so many characters.
 TRAINING_TEXTS, TRAINING_CHARS = 3000, 50_000
 EPOCHS, BATCH, RATE = 12, 32, 0.01
@@ -174,7 +177,7 @@ def score(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             some = batch.tolist()
-            parts = [network.scores(some[i:i + 200]) for i in range(0, len(some), 200)]
+            parts = [network.scores(some[run]) for run in runs(some, SCORED_TEXTS, SCORED_CHARACTERS)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0), dtype="float64")
 
     return docs.withColumn("score", scores(F.coalesce("text", F.lit(""))))

@@ -11,7 +11,8 @@ import numpy as np
 WORDS = 5
 
 # Documents hashed together; their numbers share 64 bits with the shingles' hashes.
-BATCH_DOCS = 1024
+# Hashing takes some 50 bytes for each of their characters.
+BATCH_DOCS, BATCH_CHARACTERS = 1024, 1_000_000
 _HASH_BITS = np.uint64(54)
 _HASH_MASK = np.uint64((1 << 54) - 1)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,4 +27,16 @@ def row_key() -> Column:
     return F.concat_ws("/", "doc_id", F.xxhash64("text"))
 
 
-__all__ = ["row_key", "stage", "table", "texts"]
+def runs(texts_: list[str], most: int, characters: int) -> Iterator[slice]:
+    """Cuts a list into runs of at most ``most`` texts and ``characters`` together, or of one longer text."""
+    start = held = 0
+    for i, text in enumerate(texts_):
+        if i > start and (i - start == most or held + len(text) > characters):
+            yield slice(start, i)
+            start, held = i, 0
+        held += len(text)
+    if texts_:
+        yield slice(start, len(texts_))
+
+
+__all__ = ["row_key", "runs", "stage", "table", "texts"]
