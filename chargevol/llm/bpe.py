@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.llm import tokens
-from chargevol.llm.tables import stage, table, texts
+from chargevol.llm.tables import released, stage, table, texts
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -37,7 +37,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "ids"])
 
     words = texts(docs).select("doc_id", tokens.words_with_space("text").alias("words"))
-    return words.mapInArrow(run, "doc_id long, ids binary")
+    return words.mapInArrow(released(run), "doc_id long, ids binary")
 
 
 def pieces_by_id(definition: str) -> pa.Array:

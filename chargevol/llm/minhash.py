@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chargevol.llm import shingles
 from chargevol.llm.components import UnionFind, components
-from chargevol.llm.tables import row_key, runs, stage, table, texts
+from chargevol.llm.tables import released, row_key, runs, stage, table, texts
 from chargevol.operators.lookups import bounded_broadcast
 
 # Two sets of similarity 0.75 share no band in about one case of 12,000.
@@ -34,7 +34,7 @@ BANDS, BAND_SLOTS = 48, 6
 ALIKE = (75, 100)
 
 # Documents of one family that a task compares with as many others.
-CHUNK_DOCS = 1500
+CHUNK_DOCS = 1000
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 })
 
     schema = "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"
-    return texts(docs).where(F.col("doc_id").isNotNull()).mapInPandas(run, schema)
+    return texts(docs).where(F.col("doc_id").isNotNull()).mapInPandas(released(run), schema)
 
 
 def families(sets: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.llm import tokens
-from chargevol.llm.tables import stage, table, texts
+from chargevol.llm.tables import released, stage, table, texts
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
@@ -62,7 +62,7 @@ def token_pieces(
             )
 
     words = texts(docs).select("doc_id", tokens.words_without_space("text").alias("words"))
-    return words.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
+    return words.mapInArrow(released(encode), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:

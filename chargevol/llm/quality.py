@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargevol.llm.tables import runs, table, texts
+from chargevol.llm.tables import released, runs, table, texts
 
 WIDTH, FILTERS, HIDDEN = 5, 16, 16
 
@@ -173,13 +173,16 @@ def score(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     Nothing but the text enters the score; a missing text counts as an empty one.
     """
 
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             some = batch.tolist()
-            parts = [network.scores(some[run]) for run in runs(some, SCORED_TEXTS, SCORED_CHARACTERS)]
+            parts = [network.scores(some[part]) for part in runs(some, SCORED_TEXTS, SCORED_CHARACTERS)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0), dtype="float64")
 
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return released(run)(batches)
+
     return docs.withColumn("score", scores(F.coalesce("text", F.lit(""))))
 
 

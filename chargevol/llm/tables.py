@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,4 +41,20 @@ def runs(texts_: list[str], most: int, characters: int) -> Iterator[slice]:
         yield slice(start, len(texts_))
 
 
-__all__ = ["row_key", "runs", "stage", "table", "texts"]
+def released(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Lets a function over batches return its memory to the system when it is through.
+
+    Python workers stay alive between tasks, and would otherwise hold on to much of what they once used.
+    """
+
+    def and_release(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        library = ctypes.CDLL(None)
+        if hasattr(library, "malloc_trim"):
+            library.malloc_trim(0)
+
+    return and_release
+
+
+__all__ = ["released", "row_key", "runs", "stage", "table", "texts"]
