@@ -19,7 +19,7 @@ from chargevol.plans import sql_fragments as sql
 from chargevol.plans.batch import batch_upload_rows, staged_combos
 from chargevol.plans.feed_reports import cdm_enriched_of, modality_enriched_of
 from chargevol.plans.feeds import WEIGHT
-from chargevol.plans.presets import BATCH_LABEL, NUCLEAR_MEDICINE, OPERATING_ROOMS
+from chargevol.plans.presets import BATCH_LABEL, MOBILE_VAN, NUCLEAR_MEDICINE, OPERATING_ROOMS, SITE_QN, SITE_RM
 from chargevol.sources.tables import Tables
 
 # Relative standard deviation asked of the distinct-patient sketch.
@@ -162,13 +162,38 @@ def late_volume_overlap(spark: SparkSession, tables_dir: str, batch_label: str =
     return new.join(published, cond, "inner").select(*keys, "published_volume", "new_volume")
 
 
+def department_volumes(t: Tables, combos: DataFrame) -> DataFrame:
+    """``feed, dept_id, volume`` of the batch, without counting by day and code first.
+
+    Weights of the charge combinations are summed per department right after the lookups, so
+    next to nothing is shuffled.
+    """
+    charges = {
+        MOBILE_VAN.name: combos.withColumn("dep_id", F.lit(MOBILE_VAN.department)),
+        NUCLEAR_MEDICINE.name: feeds.prefixed_charges(combos.where("nm_kept"), t.cdm_prefixed).withColumn(
+            "dep_id", F.lit(NUCLEAR_MEDICINE.department)
+        ),
+        SITE_RM.name: feeds.modality_enriched(combos, t.modality_map, t.pat_map, t.report_map_modality),
+        SITE_QN.name: feeds.cdm_enriched(combos, t.cdm_master, t.pat_map, t.dept_map, t.report_map_cdm),
+    }
+    out = None
+    for feed, rows in charges.items():
+        own = rows.groupBy(F.col("dep_id").alias("dept_id")).agg(F.sum(WEIGHT).alias("volume"))
+        own = own.select(F.lit(feed).alias("feed"), "dept_id", "volume")
+        out = own if out is None else out.unionByName(own)
+    for site in (SITE_RM, SITE_QN):
+        rooms = feeds.operating_room_volumes(t.or_diagnostic, (site.operating_room,), site.stamp)
+        out = out.unionByName(rooms.select(F.lit(site.name).alias("feed"), "dept_id", "volume"))
+    return out
+
+
 def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: charges read, charges dropped for lack of a billing code, volumes.
 
     Everything is derived from the staged charge combinations, so the extract
     is scanned once: the charge counts are sums of combination weights, the
     dropped charges are the weights of combinations whose code has no usable
-    charge-master row, and the volumes come from the batch built on them.
+    charge-master row, and the volumes are sums of weights after the feeds' lookups.
     """
     t = Tables(spark, tables_dir)
     combos = staged_combos(t)
@@ -218,7 +243,7 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("s")
     ).select("s.*")
     is_or = F.coalesce(F.col("dept_id").endswith("21008OR"), F.lit(False))
-    volumes = batch_upload_rows(t, combos=combos).groupBy("feed").agg(
+    volumes = department_volumes(t, combos).groupBy("feed").agg(
         F.sum(F.when(~is_or, F.col("volume")).otherwise(0)).cast("long").alias("volume"),
         F.sum(F.when(is_or, F.col("volume")).otherwise(0)).cast("long").alias("or_volume"),
         F.sum(F.when(F.col("dept_id").isNull(), F.col("volume")).otherwise(0))

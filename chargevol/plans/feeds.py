@@ -110,22 +110,28 @@ def nuclear_lines(lines: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE) -> Da
     return exclude_rows(lines, feed.excluded_location, feed.excluded_visit)
 
 
-def prefixed_volumes(
+def prefixed_charges(
     kept_lines: DataFrame, cdm_prefixed: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE
 ) -> DataFrame:
-    """Daily volumes of codes translated through the prefixed charge master.
+    """Charges translated through the prefixed charge master.
 
     ``kept_lines`` are the charge lines of the rows the feed keeps (see
     :func:`nuclear_lines`).  Each charge looks up the master rows keyed by the
     prefix plus its code; every match is a charge, and charges without a
-    billing code are dropped (an empty billing code is kept).  The code is the
-    billing code plus all four modifiers.
+    billing code are dropped (an empty billing code is kept).
     """
     keyed = kept_lines.withColumn("cdm_key", prefixed_key(feed.prefix, "charge_code"))
     usable = cdm_prefixed.select("charge_code_out", "optb_cpt4").where(
         F.col("optb_cpt4").isNotNull()
     )
-    translated = lookup_join(keyed, usable, [("cdm_key", "charge_code_out")], how="inner")
+    return lookup_join(keyed, usable, [("cdm_key", "charge_code_out")], how="inner")
+
+
+def prefixed_volumes(
+    kept_lines: DataFrame, cdm_prefixed: DataFrame, feed: PrefixedFeed = NUCLEAR_MEDICINE
+) -> DataFrame:
+    """Daily volumes of :func:`prefixed_charges`; the code is the billing code plus all four modifiers."""
+    translated = prefixed_charges(kept_lines, cdm_prefixed, feed)
     counts = (
         translated.withColumn("code", joined_code("optb_cpt4", MODIFIER_COLUMNS))
         .groupBy("date", "code")
