@@ -119,7 +119,7 @@ def month_over_month_change(
 ) -> DataFrame:
     """Each department's volume in the new batch against the previous batch."""
     t = Tables(spark, tables_dir)
-    current = batch_upload_rows(t).groupBy("feed", "dept_id").agg(
+    current = department_volumes(t, staged_combos(t)).groupBy("feed", "dept_id").agg(
         F.sum("volume").cast("long").alias("current")
     )
     previous = (

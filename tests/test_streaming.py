@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
+from chargevol.layouts import CHARGE_COLUMNS, CHARGE_SCHEMA
 from chargevol.operators.charges import charge_lines
 from chargevol.plans import feeds
 from chargevol.sources.tables import Tables
@@ -13,6 +15,7 @@ from chargevol.streaming import (
     start_charge_line_ingest,
     start_operating_room_stream,
 )
+from chargevol.streaming import corrections
 from tests.compare import spark_bag
 
 
@@ -81,3 +84,40 @@ def test_csv_extract_files_stream_like_the_batch_reader(spark, work_dir):
     got = spark_bag(spark.read.parquet(table))
     want = spark_bag(charge_lines(read_charge_extract(spark, landing)))
     assert got == want and sum(got.values()) == 3
+
+
+def exam(acc, code, *delivery):
+    """A made-up extract row with one charge, and the day and file it was delivered with."""
+    row = {"acc": acc, "charge_1": code}
+    day = (datetime.datetime(2026, 2, delivery[0]),) if delivery else ()
+    return (*[row.get(c) for c in CHARGE_COLUMNS], *delivery[1:], *day)
+
+
+def test_stored_extract_follows_corrections_in_any_order(spark, work_dir):
+    landing, table = os.path.join(work_dir, "landing"), os.path.join(work_dir, "charges")
+    first = [exam("a", "1"), exam("a", "2"), exam("b", "1"), exam(None, "1"), exam("c", "1"), exam("c", "1")]
+    corrections.store_extract(spark.createDataFrame(first, CHARGE_SCHEMA), table, buckets=4)
+
+    def stored():
+        return sorted((r.acc or "", r.charge_1) for r in corrections.stored_extract(spark, table).collect())
+
+    arrivals = [
+        # The latest delivery of exam a comes in two pieces, with an older one between them.
+        ([exam(" a ", "3", 5, "f2"), exam(None, "7", 3, "f1")], [("", "1"), ("", "7"), (" a ", "3"), ("b", "1"), ("c", "1"), ("c", "1")]),
+        ([exam("a", "9", 4, "f1"), exam("d", "4", 4, "f1")], [("", "1"), ("", "7"), (" a ", "3"), ("b", "1"), ("c", "1"), ("c", "1"), ("d", "4")]),
+        ([exam("a", "3", 5, "f2"), exam("a", "3", 5, "f2"), exam("b", None, 5, "f2"), exam(None, "8", 6, "f3")],
+         [("", "1"), ("", "8"), (" a ", "3"), ("a", "3"), ("a", "3"), ("b", None), ("c", "1"), ("c", "1"), ("d", "4")]),
+    ]
+    for rows, expected in arrivals:
+        arrive(spark.createDataFrame(rows, corrections.CORRECTION_SCHEMA), landing, 1)
+        for _ in range(2):  # The second start finds nothing new.
+            corrections.start_corrections(spark, landing, table, buckets=4).awaitTermination()
+        assert stored() == expected
+
+    # A batch stopped before its generation was finished doesn't count, and is built again.
+    rows = spark.createDataFrame(arrivals[2][0], corrections.CORRECTION_SCHEMA)
+    os.remove(os.path.join(table, "generation=3", "_SUCCESS"))
+    assert stored() == arrivals[1][1]
+    for _ in range(2):
+        corrections.merge_batch(rows, 2, table, buckets=4)
+        assert stored() == arrivals[2][1]
