@@ -4,8 +4,8 @@ Two documents are linked if their sets of five-word shingles are at least 75 % a
 (shared shingles against all of both).  Groups are what links connect.
 
 1. Documents with equal sets are represented by one of them.
-2. Each set gets a SuperMinHash signature, cut into bands.  Sets that agree in a whole
-   band are candidates; each points at the smallest of its band, so a band of any size
+2. Each set gets a SuperMinHash signature, cut into bands in several ways.  Sets that agree
+   in a whole band are candidates; each points at the smallest of its band, so a band of any size
    makes no list of pairs.  What these pointers connect is a *family*: it holds all
    documents that might be linked, and some that aren't.
 3. Within each family, all pairs are compared on their full sets.  A large family is
@@ -27,8 +27,9 @@ from chargevol.llm.components import UnionFind, components
 from chargevol.llm.tables import released, row_key, runs, stage, table, texts
 from chargevol.operators.lookups import bounded_broadcast
 
-# Two sets of similarity 0.75 share no band in about one case of 12,000.
-BANDS, BAND_SLOTS = 48, 6
+# A signature has BANDS * BAND_SLOTS values, and is cut into BANDS bands in each of CUTS ways.
+# Two sets of similarity 0.75 share no band in about one case of 77 million; with one cut, of 2,400.
+BANDS, BAND_SLOTS, CUTS = 48, 6, 3
 
 # Least similarity, as a fraction.
 ALIKE = (75, 100)
@@ -37,11 +38,24 @@ ALIKE = (75, 100)
 CHUNK_DOCS = 1000
 
 
+def band_digests(signature: np.ndarray) -> np.ndarray:
+    """A digest of each band of each signature.
+
+    The first cut takes neighbouring values, the others values that lie apart, so that no two
+    bands share more than one value.  What misses all bands of one cut can still agree in another's.
+    """
+    places, digests = shingles.numbered(BAND_SLOTS, 5000), []
+    across = np.arange(BANDS * BAND_SLOTS).reshape(BAND_SLOTS, BANDS)
+    for cut in range(CUTS):
+        slots = np.stack([np.roll(row, (cut - 1) * i) for i, row in enumerate(across)], axis=1) if cut else across.reshape(BANDS, BAND_SLOTS)
+        digests.append((signature.view("uint64")[:, slots] * places).sum(axis=2, dtype="uint64"))
+    return shingles.mixed(np.concatenate(digests, axis=1) + shingles.numbered(CUTS * BANDS, 7000)).view("int64")
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles``, a digest of the set (``d1, d2``) and the signature's ``bands`` for each document."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = shingles.numbered(BAND_SLOTS, 5000)
         for frame in frames:
             for part in runs(frame["text"].tolist(), shingles.BATCH_DOCS, shingles.BATCH_CHARACTERS):
                 some = frame.iloc[part]
@@ -51,11 +65,9 @@ def sketches(docs: DataFrame) -> DataFrame:
                 for half, salt in zip(digest, shingles.numbered(2, 6000)):
                     np.add.at(half, owner, shingles.mixed(hashes + salt))
                 signature = shingles.super_minhash(owner, hashes, len(some), BANDS * BAND_SLOTS)
-                bands = (signature.view("uint64").reshape(len(some), BANDS, BAND_SLOTS) * places).sum(axis=2, dtype="uint64")
-                bands = shingles.mixed(bands + shingles.numbered(BANDS, 7000)).view("int64")
                 yield pd.DataFrame({
                     "doc_id": some["doc_id"].to_numpy(), "n_shingles": count, "d1": digest[0].view("int64"),
-                    "d2": digest[1].view("int64"), "bands": list(bands),
+                    "d2": digest[1].view("int64"), "bands": list(band_digests(signature)),
                 })
 
     schema = "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"
