@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from chargevol.llm.shingles import mixed, numbered
 from chargevol.llm.tables import row_key, stage, table, texts
-from chargevol.operators.lookups import bounded_broadcast
 
 LENGTH = 200
 
@@ -50,9 +49,8 @@ FILTER_SLICE = 1 << 20
 
 LOOKUP_PARTS = 16
 
-# Most shards whose numbers of parts, and most documents whose stretches, are shipped to every executor.
+# Most shards whose numbers of parts are shipped to every executor.
 SHARDS_SHIPPED = 1_000_000
-STRETCHES_ROW_LIMIT = 500_000
 
 
 # --- windows --------------------------------------------------------------------------
@@ -403,9 +401,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, kept, len(data), len(data) - len(kept), runs))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.withColumn("row_key", row_key()).join(
-        bounded_broadcast(repeated_stretches(docs), STRETCHES_ROW_LIMIT), "row_key", "left"
-    )
+    # The stretches grow with the corpus, so they are never shipped whole to each task.
+    joined = docs.withColumn("row_key", row_key()).join(repeated_stretches(docs).hint("merge"), "row_key", "left")
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     return joined.select("doc_id", "text", "stretches").mapInPandas(remove, schema)
 
