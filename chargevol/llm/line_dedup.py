@@ -5,6 +5,7 @@ hold it.  Cuckoo filters, one per shard of the lines' hashes, hold the *common*
 those with enough documents.  Both take insertions and deletions: adding documents
 raises counts and removing them lowers counts, and a line that crosses the threshold
 enters or leaves its shard's filter.  Removing what was added restores the index.
+Should a filter overflow, all are made anew from the exact table, with more shards.
 
 To clean documents, the filters first turn away nearly all lines that aren't common;
 the rest are looked up in the exact table, which alone decides.
@@ -26,9 +27,12 @@ MIN_DOCUMENTS = 10
 # Common lines per shard that a filter is made for; it has room for twice as many.
 SHARD_LINES = 65_536
 
-# Filters are shipped to the executors up to this size together. Beyond it, every line goes to the exact table.
+# Filters are shipped to all executors up to this size together. Beyond it, lines are sent to their shard's filter.
 FILTER_BYTES_LIMIT = 128 << 20
 
+# Lines that one task holds against a copy of their shard's filter.
+FILTERED_LINES = 250_000
+
 # Parts into which the documents of one common line are dealt for the look-up.
 LOOKUP_PARTS = 16
 
@@ -142,10 +146,14 @@ class LineIndex:
     min_docs: int
 
 
+def _shard(hash_: str, shards: int) -> Column:
+    return F.pmod(F.shiftright(hash_, 20), F.lit(shards)).cast("int")
+
+
 def _filters(changes: DataFrame, filters: DataFrame | None, shards: int) -> DataFrame:
     """Filters after ``changes`` (``key``, and ``enters`` true or false)."""
     hashed = changes.select(F.xxhash64("key").alias("hash"), "enters")
-    hashed = hashed.withColumn("shard", F.pmod(F.shiftright("hash", 20), F.lit(shards)).cast("int"))
+    hashed = hashed.withColumn("shard", _shard("hash", shards))
 
     def update(old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
         held = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else CuckooFilter.for_lines(2 * SHARD_LINES)
@@ -162,7 +170,10 @@ def _filters(changes: DataFrame, filters: DataFrame | None, shards: int) -> Data
 
 def build_index(keyed: DataFrame, min_docs: int = MIN_DOCUMENTS) -> LineIndex:
     """The index of a corpus's :func:`keyed_lines`.  Lines are common in at least ``min_docs`` documents."""
-    counts = stage(count_documents(keyed), "line-counts")
+    return _index(stage(count_documents(keyed), "line-counts"), min_docs)
+
+
+def _index(counts: DataFrame, min_docs: int) -> LineIndex:
     common = counts.where(F.col("n_docs") >= min_docs).select("key", F.lit(True).alias("enters"))
     shards = -(-common.count() // SHARD_LINES) or 1
     return LineIndex(counts, _filters(common, None, shards), shards, min_docs)
@@ -190,16 +201,19 @@ def update_index(index: LineIndex, added: DataFrame | None = None, removed: Data
     was, now = F.col("before") >= index.min_docs, F.col("n_docs") >= index.min_docs
     crossing = both.where(was != now).select("key", now.alias("enters"))
     filters = _filters(crossing, index.filters, index.shards)
-    return LineIndex(both.where("n_docs > 0").select("key", "n_docs"), filters, index.shards, index.min_docs)
+    counts = both.where("n_docs > 0").select("key", "n_docs")
+    if not filters.where(F.octet_length("filter") == 0).isEmpty():
+        return _index(counts, index.min_docs)
+    return LineIndex(counts, filters, index.shards, index.min_docs)
 
 
-def _may_be_common(spark: SparkSession, index: LineIndex) -> Column:
-    """Whether a line's shard filter reports its ``key``."""
+def _reported_lines(lines: DataFrame, index: LineIndex) -> DataFrame:
+    """The ``lines`` (``row_key, line, key``) whose ``key`` is reported by its shard's filter."""
     size = index.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
     if size > FILTER_BYTES_LIMIT:
-        return F.lit(True)
+        return _lines_sent_to_filters(lines, index)
     shards = index.shards
-    held = spark.sparkContext.broadcast({r.shard: bytes(r.filter) for r in index.filters.collect()})
+    held = lines.sparkSession.sparkContext.broadcast({r.shard: bytes(r.filter) for r in index.filters.collect()})
 
     @F.pandas_udf("boolean")
     def reported(hashes: pd.Series) -> pd.Series:
@@ -212,7 +226,31 @@ def _may_be_common(spark: SparkSession, index: LineIndex) -> Column:
                 found[own] = CuckooFilter.from_bytes(data).contains(values[own])
         return pd.Series(found)
 
-    return reported(F.xxhash64("key"))
+    return lines.where(reported(F.xxhash64("key")))
+
+
+def _lines_sent_to_filters(lines: DataFrame, index: LineIndex) -> DataFrame:
+    """As :func:`_reported_lines`, each line going to where its shard's filter is.
+
+    A shard with many lines, such as that of a line most documents hold, is dealt over
+    parts with a copy of the filter each.
+    """
+    hashed = lines.withColumn("hash", F.xxhash64("key")).withColumn("shard", _shard("hash", index.shards))
+    parts = stage(hashed.groupBy("shard").agg(F.ceil(F.count("*") / FILTERED_LINES).cast("int").alias("parts")), "filter-parts")
+    dealt = hashed.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("row_key", "line"), F.col("parts")).cast("int"))
+    copies = index.filters.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def reported(rows: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
+        # A shard without common lines has no filter.
+        held = np.zeros(len(rows), bool)
+        if len(rows) and len(filters):
+            held = CuckooFilter.from_bytes(filters["filter"].iloc[0]).contains(rows["hash"].to_numpy())
+        return rows.loc[held, ["row_key", "line", "key"]]
+
+    met = dealt.select("shard", "part", "hash", "row_key", "line", "key").groupBy("shard", "part").cogroup(
+        copies.select("shard", "part", "filter").groupBy("shard", "part")
+    )
+    return met.applyInPandas(reported, "row_key string, line int, key string")
 
 
 def drop_common_lines(docs: DataFrame, keyed: DataFrame, index: LineIndex) -> DataFrame:
@@ -227,7 +265,7 @@ def drop_common_lines(docs: DataFrame, keyed: DataFrame, index: LineIndex) -> Da
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).drop("n_lines", "n_dropped")
     whole = F.col("doc.text")
     lines = keyed.select("row_key", F.posexplode("keys").alias("line", "key"))
-    lines = lines.where(F.col("key").isNotNull()).where(_may_be_common(docs.sparkSession, index))
+    lines = _reported_lines(lines.where(F.col("key").isNotNull()), index)
     # One line may be in most documents: its rows are dealt over several parts, each with a copy of its count.
     lines = lines.withColumn("part", F.pmod(F.xxhash64("row_key"), F.lit(LOOKUP_PARTS)).cast("int"))
     common = index.counts.where(F.col("n_docs") >= index.min_docs).select(

@@ -88,6 +88,35 @@ def test_removing_documents_restores_the_line_index(docs):
     assert counts[0] == counts[1] and counts[2] == counts[3]
 
 
+def test_lines_are_sent_to_filters_too_large_to_ship(docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES_LIMIT", 0)
+    monkeypatch.setattr(line_dedup, "FILTERED_LINES", 5)
+    keyed = line_dedup.keyed_lines(docs)
+    index = line_dedup.build_index(keyed)
+    lines = keyed.selectExpr("row_key", "posexplode(keys) AS (line, key)").where("key IS NOT NULL")
+    reported = line_dedup._reported_lines(lines, index)
+    assert 0 < reported.count() < lines.count()
+    rows = line_dedup.drop_common_lines(docs, keyed, index).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(common(TEXTS)))
+
+
+def test_overflowing_filters_are_made_anew(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 16)
+    few, many = (spark.createDataFrame([(i, f"{name} {n}") for n in range(count) for i in (1, 2)], "doc_id long, text string")
+                 for name, count in (("a", 10), ("b", 300)))
+    few, many = line_dedup.keyed_lines(few), line_dedup.keyed_lines(many)
+    before = line_dedup.build_index(few, 2)
+    grown = line_dedup.update_index(before, added=many)
+    again = line_dedup.update_index(grown, removed=many)
+    assert before.shards == 1 < grown.shards
+    for index, lines in ((grown, few.union(many)), (again, few)):
+        held = {r.shard: line_dedup.CuckooFilter.from_bytes(r.filter) for r in index.filters.collect()}
+        assert not any(f.full for f in held.values())
+        rows = lines.selectExpr("xxhash64(keys[0]) AS hash").withColumn("shard", line_dedup._shard("hash", index.shards)).collect()
+        assert all(held[r.shard].contains(np.array([r.hash])).all() for r in rows)
+    assert sum(int((line_dedup.CuckooFilter.from_bytes(r.filter).cells > 0).sum()) for r in again.filters.collect()) == 10
+
+
 def test_cuckoo_filter_holds_what_was_inserted_and_not_deleted():
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 3000)
     held = line_dedup.CuckooFilter.for_lines(3000)
@@ -113,6 +142,16 @@ def test_groups_connect_documents_with_alike_sets(docs, empty):
     assert minhash.duplicate_groups(empty).count() == 0
 
 
+def test_cuts_share_few_values_of_a_signature():
+    signature = np.random.default_rng(3).random((1, minhash.BANDS * minhash.BAND_SLOTS))
+    before = minhash.band_digests(signature)
+    for slot in (0, 7, 287):
+        changed = signature.copy()
+        changed[0, slot] = 2
+        # Each value lies in one band of each cut.
+        assert (minhash.band_digests(changed) != before).sum() == minhash.CUTS
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, empty):
     other = PROSE.upper().replace("WORD", "term")
     rows = [(7, PROSE, 1, "a"), (7, PROSE, 1, "a"), (None, PROSE, 1, "a"), (3, PROSE + " end", 1, "b"), (None, other, 1, "c"),
