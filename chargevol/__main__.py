@@ -52,7 +52,7 @@ def parse_args(argv):
     parser.add_argument("--crlf", action="store_true", help="end upload lines with CR LF")
     parser.add_argument(
         "--split-csv", action="store_true",
-        help="extract values hold no line breaks: split large CSV files across tasks",
+        help="let several tasks read a large CSV file",
     )
     args = parser.parse_args(argv)
     if not (args.tables or args.charges or args.monthly):

@@ -4,8 +4,9 @@ The extracts are read with a declared all-text schema so leading zeros
 survive and no type is guessed.  Spark checks the header of every file on the
 executors (``enforceSchema=False``): a file whose header has a different
 number of columns, or other names, fails the read before anything is
-published.  Values may hold line breaks inside quotes, so files are parsed
-whole (``multiLine``); parallelism comes from the number of files.
+published.  Values may hold line breaks inside quotes: files are either parsed
+whole (``multiLine``), one task each, or split and their rows put together again
+(:mod:`chargevol.sources.records`).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from chargevol.functions.dates import MONTH_ABBREVIATIONS
 from chargevol.functions.text import csv_token
 from chargevol.layouts import CDM_CSV_COLUMNS, CHARGE_COLUMNS, OR_COLUMNS, text_schema
 from chargevol.session import HadoopFiles
+from chargevol.sources.records import FILE_NAME, has_line_breaks, read_records, text_lines
 from chargevol.sources.workbooks import normalise_name
 
 # Names of monthly extract files, and the label of rows without a valid date.
@@ -45,13 +47,19 @@ def read_text_csv(
     ``header`` lists the names the files' header lines must carry (default:
     ``columns``); the result's columns are renamed to ``columns`` by position.
     An empty field becomes "" and the bare token NA becomes null.  With
-    ``file_name`` set, a column of that name holds each row's file name.  ``line_sep``
-    ends the lines of files that are split.  Without ``check_names``, only the number
-    of columns is checked.
+    ``file_name`` set, a column of that name holds each row's file name.  Without
+    ``multi_line``, several tasks read a large file, whose lines end with ``line_sep``.
+    Without ``check_names``, only the number of columns is checked.
     """
     expected = list(header or columns)
     if len(expected) != len(columns):
         raise ValueError("header and columns differ in length")
+    cols = [csv_token(F.col(f"`{h}`")).alias(c) for h, c in zip(expected, columns)]
+    if not multi_line:
+        lines = text_lines(spark, paths, path_glob)
+        if has_line_breaks(lines):
+            rows = read_records(lines, expected, line_sep, mode, check_names)
+            return rows.select(*cols, *([F.col(FILE_NAME).alias(file_name)] if file_name else []))
     reader = (
         spark.read.schema(text_schema(expected))
         .option("header", True)
@@ -69,7 +77,6 @@ def read_text_csv(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    cols = [csv_token(F.col(h)).alias(c) for h, c in zip(expected, columns)]
     if file_name:
         cols.append(F.col("_metadata.file_name").alias(file_name))
     return raw.select(*cols)

@@ -35,8 +35,8 @@ class BatchFiles:
     ``cdm_csv`` the prefixed charge master CSV; ``cdm_workbooks`` a folder of
     charge-master workbooks; ``mapping_workbooks`` a folder holding one
     workbook per mapping table, named after it (``pat_map.xlsx`` ...).
-    ``multi_line`` parses each CSV file whole so quoted values may hold line
-    breaks; set it to False for extracts without them, so large files split.
+    ``multi_line`` parses each CSV file whole, by one task; set it to False to
+    let several tasks read a large file.  Quoted values may hold line breaks either way.
     With ``original_headers`` the two extracts keep the headers of the system that delivers them:
     charge slots are found by position and all other columns by name.
     """
