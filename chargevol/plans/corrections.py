@@ -61,16 +61,22 @@ def file_impact(extract: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per correction file: deliveries, new and cancelled exams, charges before and after.
 
     All versions of an exam meet in one shuffle by accession number, the extract's own
-    version first.
+    version first.  Exams that no file corrects are left out before their rows are grouped.
     """
     arrived = corrections.schema["arrived_at"].dataType
-    columns = ["acc", *SLOT_COLUMNS, *DELIVERY_COLUMNS]
     first = extract.withColumns(
         {"arrived_at": F.lit(None).cast(arrived), "source_file": F.lit(None).cast("string")}
     )
-    rows = first.select(*columns).unionByName(corrections.select(*columns))
-    rows = trim_columns(rows, ("acc", *SLOT_COLUMNS)).repartition("acc")
-    versions = rows.groupBy("acc", *DELIVERY_COLUMNS).agg(F.sum(filled_slots(rows)).alias("after"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        trimmed = trim_columns(rows, ("acc", *SLOT_COLUMNS))
+        return trimmed.select("acc", *DELIVERY_COLUMNS, filled_slots(trimmed).alias("charges"))
+
+    delivered = counted(corrections)
+    exams = delivered.select(F.col("acc").alias("exam"))
+    replaceable = counted(first).join(exams, F.col("acc").eqNullSafe(F.col("exam")), "left_semi")
+    rows = replaceable.unionByName(delivered).repartition("acc")
+    versions = rows.groupBy("acc", *DELIVERY_COLUMNS).agg(F.sum("charges").alias("after"))
     before = F.lag("after").over(Window.partitionBy("acc").orderBy(*DELIVERY_COLUMNS))
     replaced = versions.withColumn("before", before).where(F.col("source_file").isNotNull())
     return replaced.groupBy("source_file").agg(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chargevol.operators import lookups
-from chargevol.plans import audits, batch, feed_reports
+from chargevol.plans import audits, batch, corrections, feed_reports
 
 
 def plan(df) -> str:
@@ -61,3 +61,7 @@ def test_a_lookup_that_grew_is_checked_again(spark, work_dir):
 
 def plan_hints(df) -> str:
     return df._jdf.queryExecution().analyzed().toString()
+
+
+def test_only_corrected_exams_are_grouped_by_delivery(spark, sf001):
+    assert "LeftSemi" in plan(corrections.correction_file_impact(spark, sf001))
