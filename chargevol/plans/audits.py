@@ -313,8 +313,10 @@ def modifier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract rows stored more than once, with their number of copies."""
     t = Tables(spark, tables_dir)
+    # Few rows repeat, so counting them before equal ones have met would only fill memory and spill.
     return (
-        t.charge_detail.groupBy(*CHARGE_COLUMNS)
+        t.charge_detail.repartition(*CHARGE_COLUMNS)
+        .groupBy(*CHARGE_COLUMNS)
         .agg(F.count(F.lit(1)).cast("long").alias("copies"))
         .where(F.col("copies") > 1)
     )

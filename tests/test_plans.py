@@ -65,3 +65,9 @@ def plan_hints(df) -> str:
 
 def test_only_corrected_exams_are_grouped_by_delivery(spark, sf001):
     assert "LeftSemi" in plan(corrections.correction_file_impact(spark, sf001))
+
+
+def test_repeated_rows_meet_before_they_are_counted(spark, sf001):
+    text = plan(audits.repeated_extract_rows(spark, sf001))
+    assert text.count("Exchange ") == 1
+    assert "Aggregate" not in text[text.index("Exchange "):]
