@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargevol.functions.dates import day_label, strict_upload_date
@@ -64,13 +64,27 @@ def upload_lines(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def write_upload(rows: DataFrame, layout: Layout, target: str, line_sep: str = "\n") -> str:
-    """Write rows as the upload file ``target``; nothing else stays behind."""
+    """Write rows as the upload file ``target``; nothing else stays behind.
+
+    Only a layout with running numbers needs its rows stored in order first, to be counted.
+    """
+    if not layout.numbered:
+        lines = rows.orderBy(*_order(layout)).select(row_text(layout.escape).alias("line"))
+        return _write_in_order(lines, target, line_sep, _header_line(layout))
     with staged(_in_order(rows, layout), "numbered") as ordered:
         return write_lines_file(_laid_out(ordered, layout), target, line_sep)
 
 
 def _in_order(rows: DataFrame, layout: Layout) -> DataFrame:
-    return with_row_ids(rows, [F.col(c).asc_nulls_last() for c in layout.order])
+    return with_row_ids(rows, _order(layout))
+
+
+def _order(layout: Layout) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in layout.order]
+
+
+def _header_line(layout: Layout) -> str | None:
+    return None if layout.header is None else ",".join(quoted_literal(h, layout.escape) for h in layout.header)
 
 
 def _laid_out(ordered: DataFrame, layout: Layout) -> DataFrame:
@@ -82,8 +96,7 @@ def _laid_out(ordered: DataFrame, layout: Layout) -> DataFrame:
         text = F.concat(F.lit('"'), F.col("n").cast("string"), F.lit('",'), text)
     lines = body.select((F.col("n") + F.lit(offset)).alias("line_no"), text.alias("line"))
     if layout.header is not None:
-        header = ",".join(quoted_literal(h, layout.escape) for h in layout.header)
-        lines = spark.createDataFrame([(1, header)], "line_no long, line string").unionByName(lines)
+        lines = spark.createDataFrame([(1, _header_line(layout))], "line_no long, line string").unionByName(lines)
     return lines
 
 
@@ -92,7 +105,13 @@ def quoted_literal(value: str, escape: str) -> str:
 
 
 def write_lines_file(lines: DataFrame, target: str, line_sep: str = "\n") -> str:
-    """Write ``(line_no, line)`` rows as one text file named ``target``, in order.
+    """Write ``(line_no, line)`` rows as one text file named ``target``, in order."""
+    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line")
+    return _write_in_order(ordered, target, line_sep)
+
+
+def _write_in_order(lines: DataFrame, target: str, line_sep: str, header: str | None = None) -> str:
+    """Write sorted lines as one text file named ``target``, after a header line if one is given.
 
     Ranges of lines are written in parallel to a staging folder beside the target.  The file
     system then joins them, and the result is renamed over the target, so a rerun rewrites the same file.
@@ -101,19 +120,18 @@ def write_lines_file(lines: DataFrame, target: str, line_sep: str = "\n") -> str
     files = HadoopFiles(spark)
     folder, _, name = target.rstrip("/").rpartition("/")
     staging = f"{folder}/_staging-{name}-{spark.sparkContext.applicationId}"
-    (
-        lines.repartitionByRange("line_no")
-        .sortWithinPartitions("line_no")
-        .select("line")
-        .write.mode("overwrite")
-        .option("lineSep", line_sep)
-        .text(staging)
-    )
-    # Part files are numbered in the order of their ranges.
-    parts = [n for n in files.list_names(staging) if n.startswith("part-")]
-    parts.sort(key=lambda part: int(part.split("-")[1]))
+
+    def written(part: DataFrame, at: str) -> list[str]:
+        part.write.mode("overwrite").option("lineSep", line_sep).text(at)
+        # Part files are numbered in the order of their ranges.
+        names = [n for n in files.list_names(at) if n.startswith("part-")]
+        return [f"{at}/{n}" for n in sorted(names, key=lambda n: int(n.split("-")[1]))]
+
+    parts = written(lines, f"{staging}/lines")
+    if header is not None:
+        parts = written(spark.createDataFrame([(header,)], "line string").coalesce(1), f"{staging}/header") + parts
     if parts:
-        files.join([f"{staging}/{part}" for part in parts], target)
+        files.join(parts, target)
     else:
         files.create_empty(target)
     files.remove_own(staging)

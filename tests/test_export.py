@@ -68,3 +68,20 @@ def test_ranges_written_in_parallel_make_one_ordered_file(spark, work_dir):
     with open(f"{work_dir}/out.csv", newline="") as file:
         assert file.read() == "".join(f"x{i}\r\n" for i in range(20_000))
     assert [n for n in os.listdir(work_dir) if not n.startswith(".")] == ["out.csv"]
+
+
+def test_files_without_running_numbers_are_sorted_only_once(spark, work_dir, monkeypatch):
+    from chargevol.layouts import UPLOAD_COLUMNS
+    from chargevol.plans import export
+
+    def refuse(*_):
+        raise AssertionError("rows were stored to be numbered")
+
+    monkeypatch.setattr(export, "staged", refuse)
+    text = {c: f"'{c}'" for c in UPLOAD_COLUMNS} | {"volume": "1", "code": "lpad(id, 4, '0')"}
+    rows = spark.range(300, 0, -1, 4).selectExpr(*[f"{v} AS {c}" for c, v in text.items()], "0 AS part", "'d' AS sort_date")
+    path = export.write_upload(rows, export.HEADER, f"{work_dir}/up/file.csv")
+    with open(path) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].startswith('"Facility"')
+    assert [line.split(",")[5] for line in lines[1:]] == [f'"{i:04}"' for i in range(1, 301)]
