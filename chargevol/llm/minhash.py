@@ -75,10 +75,15 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def families(sets: DataFrame) -> DataFrame:
-    """``node, component`` of the documents that share a band with another one."""
+    """``node, component`` of the documents that share a band with another one.
+
+    A document's pointers, one a band at most, meet in one task, so that it is left with one edge there
+    and not with one in each task that holds some of its bands.
+    """
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return components(banded.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))
+    pointers = banded.join(shared, "band").select(F.col("doc_id").alias("a"), "b").where("a <> b")
+    return components(pointers.repartition("a"))
 
 
 def links_within(doc_ids: np.ndarray, texts_: list[str], alike: tuple[int, int] = ALIKE) -> tuple[list[int], list[int]]:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -152,6 +153,24 @@ def test_cuts_share_few_values_of_a_signature():
         assert (minhash.band_digests(changed) != before).sum() == minhash.CUTS
 
 
+def test_pointers_of_a_document_meet_in_one_task(spark, monkeypatch):
+    # 40 made-up near copies: each differs from the first in one band of twelve.
+    rows = [(i, [1000 * band + (i if band == i % 12 else 0) for band in range(12)]) for i in range(40)]
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in options}
+    monkeypatch.setattr(minhash, "components", lambda edges: edges)
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        pointers = minhash.families(spark.createDataFrame(rows, "doc_id long, bands array<long>"))
+        places = pointers.select("a", F.spark_partition_id().alias("place")).distinct().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sorted(r.a for r in places) == list(range(1, 40))
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, empty):
     other = PROSE.upper().replace("WORD", "term")
     rows = [(7, PROSE, 1, "a"), (7, PROSE, 1, "a"), (None, PROSE, 1, "a"), (3, PROSE + " end", 1, "b"), (None, other, 1, "c"),
