@@ -39,7 +39,7 @@ def text_lines(spark: SparkSession, paths: str | Sequence[str], path_glob: str |
 
 def has_line_breaks(lines: DataFrame) -> bool:
     """Whether any line ends inside a quoted value; stops at the first one found."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     return not lines.where((quotes % 2 == 1) & ~F.col("value").rlike(CLOSED_LINE)).isEmpty()
 
 
